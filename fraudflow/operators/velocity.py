@@ -108,7 +108,7 @@ def replay_recent_counts(rows: DataFrame, key: str = "key_type", profile: Veloci
     if snapshot_source is not None:
         # Rows may fall in slots without a snapshot of their own.
         snaps = running_snapshots(slot_counts(snapshot_source, key, profile, time_col), key, profile)
-        return _replay_against(rows, snaps, key, profile, time_col)
+        return replay_against(rows, snaps, key, profile, time_col)
     snaps = running_snapshots(slot_counts(rows, key, profile, time_col), key, profile)
     # Every row's own slot holds a snapshot, so the newest one before it is the previous slot of the
     # same key: a lag over the reduced table.
@@ -127,7 +127,7 @@ def replay_recent_counts(rows: DataFrame, key: str = "key_type", profile: Veloci
     return joined.withColumn("recent_count", recent.cast("long")).drop("_slot", "prev_slot", "prev_count")
 
 
-def _replay_against(rows: DataFrame, snaps: DataFrame, key: str, profile: VelocityProfile,
+def replay_against(rows: DataFrame, snaps: DataFrame, key: str, profile: VelocityProfile,
                     time_col: str) -> DataFrame:
     """Replay rows against snapshots of other payments: expand each snapshot over the slots where it
     can still be served (TTL / trigger of them), keep the newest per (key, slot) and equi-join."""
