@@ -45,22 +45,22 @@ def is_json_integer(value: Column) -> Column:
 
 def json_double(value: Column) -> Column:
     """Any JSON number as a double (integers widen, a bare NaN stays NaN); null for other types."""
-    return F.when(is_json_number(value), F.try_variant_get(value, "$", "double"))
+    return F.when(is_json_number(value), value.try_cast("double"))
 
 
 def json_int(value: Column) -> Column:
     """A JSON integer within 32-bit range; null for fractions, overflow, strings and other types."""
-    return F.when(is_json_integer(value), F.try_variant_get(value, "$", "int"))
+    return F.when(is_json_integer(value), value.try_cast("int"))
 
 
 def json_long(value: Column) -> Column:
     """A JSON integer within 64-bit range; null otherwise."""
-    return F.when(is_json_integer(value), F.try_variant_get(value, "$", "bigint"))
+    return F.when(is_json_integer(value), value.try_cast("bigint"))
 
 
 def json_string(value: Column) -> Column:
     """A JSON string, unchanged; null for numbers and other types."""
-    return F.when(json_type(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    return F.when(json_type(value) == "STRING", value.try_cast("string"))
 
 
 # A decimal number inside a JSON string: optional sign, digits with an optional fraction.

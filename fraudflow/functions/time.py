@@ -12,13 +12,15 @@ ISO_INSTANT = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(?:\.(\d{1,6}))?(Z|[+-]\d{
 
 
 def parse_iso_instant(text: Column) -> Column:
-    """Parse strict ISO-8601 text to a timestamp; impossible dates or times and other layouts give null."""
-    base = F.regexp_extract(text, ISO_INSTANT, 1)
-    fraction = F.rpad(F.regexp_extract(text, ISO_INSTANT, 2), 6, "0")
-    zone = F.regexp_extract(text, ISO_INSTANT, 3)
-    normal = F.concat(base, F.lit("."), fraction, F.when(zone == "", F.lit("Z")).otherwise(zone))
-    return F.when(text.rlike(ISO_INSTANT),
-                  F.try_to_timestamp(normal, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")))
+    """Parse strict ISO-8601 text to a timestamp; impossible dates or times and other layouts give null.
+
+    The layout is checked with one regular expression; the conversion is Spark's own string-to-
+    timestamp cast, with an explicit Z added when the text carries no zone, so the session time zone
+    never matters.
+    """
+    zoned = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    utc_text = F.when(zoned, text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(ISO_INSTANT), utc_text.try_cast("timestamp"))
 
 
 def format_iso_micros(ts: Column) -> Column:

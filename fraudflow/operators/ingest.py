@@ -15,33 +15,33 @@ from fraudflow.config import INGEST_REQUIRED, LATE_AFTER_SECONDS
 from fraudflow.functions import json as J
 from fraudflow.functions.time import micros, parse_iso_instant, seconds_between
 
-# Payment fields of a feed message, in archive column order, with their types.
+# Payment fields of a feed message, in archive column order, with how each is read from JSON.
+# Integers and the event-time text use Spark's typed JSON reader, which already rejects fractions,
+# quoted numbers and overflow. The amount and the payee key are read as VARIANT so their JSON type can
+# be checked: the typed reader would take a quoted "NaN" as a number and a number as text.
 PAYMENT_FIELDS = (
-    ("amount", "double"),
+    ("amount", "number"),
     ("txn_hour", "int"),
     ("origin_score", "int"),
     ("key_type", "int"),
     ("is_fraud", "int"),
-    ("event_time", "timestamp"),
-    ("txn_id", "long"),
-    ("account_id", "long"),
-    ("dest_key", "string"),
+    ("event_time", "instant"),
+    ("txn_id", "bigint"),
+    ("account_id", "bigint"),
+    ("dest_key", "text"),
 )
 PAYMENT_COLUMNS = tuple(name for name, _ in PAYMENT_FIELDS)
+_JSON_TYPES = {"number": "VARIANT", "int": "INT", "bigint": "BIGINT", "instant": "STRING", "text": "VARIANT"}
 
 
 def _read_field(value: Column, kind: str) -> Column:
-    if kind == "double":
+    if kind == "number":
         return J.json_double(value)
-    if kind == "int":
-        return J.json_int(value)
-    if kind == "long":
-        return J.json_long(value)
-    if kind == "string":
+    if kind == "text":
         return J.json_string(value)
-    if kind == "timestamp":
-        return parse_iso_instant(J.json_string(value))
-    raise ValueError(kind)
+    if kind == "instant":
+        return parse_iso_instant(value)
+    return value
 
 
 def decode_messages(raw: DataFrame, value_col: str = "value", text_col: str = "text") -> DataFrame:
@@ -56,10 +56,13 @@ def parse_payments(raw: DataFrame, value_col: str = "value", keep: tuple[str, ..
     missing field, a JSON null or a value of another JSON type reads as null, and so does every field
     of text that is not a JSON object.
     """
-    text = F.col(value_col).cast("string")
-    parsed = J.parse_object(text, PAYMENT_COLUMNS)
-    fields = [_read_field(parsed[name], kind).alias(name) for name, kind in PAYMENT_FIELDS]
-    return raw.select(*keep, text.alias("text"), *fields)
+    ddl = ", ".join(f"`{name}` {_JSON_TYPES[kind]}" for name, kind in PAYMENT_FIELDS)
+    # Parse once into a struct column, then read the fields from it: reading them straight off one
+    # inline from_json would make Spark parse the text again for every field.
+    parsed = (raw.withColumn("text", F.col(value_col).cast("string"))
+                 .select(*keep, "text", F.from_json("text", ddl).alias("_payload")))
+    fields = [_read_field(F.col("_payload")[name], kind).alias(name) for name, kind in PAYMENT_FIELDS]
+    return parsed.select(*keep, "text", *fields)
 
 
 def flag_invalid(parsed: DataFrame, required: tuple[str, ...] = INGEST_REQUIRED) -> DataFrame:

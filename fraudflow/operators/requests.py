@@ -21,7 +21,9 @@ def validate_requests(requests: DataFrame, body_col: str = "body") -> DataFrame:
     ``failed`` (``'body'``, or the inputs that do not read, comma-separated; empty when accepted) and
     the four values, all null unless accepted. Row-wise, so it also runs on streams.
     """
-    parsed = J.parse_object(F.col(body_col), REQUEST_FIELDS)
+    # Parse once into a struct column; the readers below then work on it without re-parsing.
+    staged = requests.withColumn("_body", J.parse_object(F.col(body_col), REQUEST_FIELDS))
+    parsed = F.col("_body")
     is_object = parsed.isNotNull() & parsed[J.CORRUPT_COLUMN].isNull()
     amount = J.lenient_double(parsed["amount"])
     amount = F.when(~F.isnan(amount) & (F.abs(amount) != F.lit(float("inf"))), amount)
@@ -30,10 +32,11 @@ def validate_requests(requests: DataFrame, body_col: str = "body") -> DataFrame:
         values[name] = J.lenient_whole_int(parsed[name])
     failing = F.concat_ws(",", *[F.when(values[n].isNull(), F.lit(n)) for n in REQUEST_FIELDS])
     failed = F.when(~F.coalesce(is_object, F.lit(False)), F.lit("body")).otherwise(failing)
-    out = requests.withColumn("failed", failed).withColumn("accepted", F.col("failed") == "")
-    for name in REQUEST_FIELDS:
-        out = out.withColumn(name, F.when(F.col("accepted"), values[name]))
-    return out
+    read = staged.select(*requests.columns, failed.alias("failed"),
+                         *[values[n].alias(f"_{n}") for n in REQUEST_FIELDS])
+    accepted = F.col("failed") == ""
+    return read.select(*requests.columns, "failed", accepted.alias("accepted"),
+                       *[F.when(accepted, F.col(f"_{n}")).alias(n) for n in REQUEST_FIELDS])
 
 
 def accepted_requests(validated: DataFrame) -> DataFrame:
