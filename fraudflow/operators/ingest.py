@@ -57,10 +57,12 @@ def parse_payments(raw: DataFrame, value_col: str = "value", keep: tuple[str, ..
     of text that is not a JSON object.
     """
     ddl = ", ".join(f"`{name}` {_JSON_TYPES[kind]}" for name, kind in PAYMENT_FIELDS)
-    # Parse once into a struct column, then read the fields from it: reading them straight off one
-    # inline from_json would make Spark parse the text again for every field.
-    parsed = (raw.withColumn("text", F.col(value_col).cast("string"))
-                 .select(*keep, "text", F.from_json("text", ddl).alias("_payload")))
+    # Parse once, then read the fields from the parsed struct. The struct is produced by a generator
+    # (inline of a one-element array) on purpose: filters on the fields, such as the validity check,
+    # cannot be pushed below a generator, whereas below a plain projection Catalyst would substitute
+    # from_json into the filter and parse the text again for every field it tests.
+    parsed = raw.select(*keep, F.col(value_col).cast("string").alias("text")).select(
+        *keep, "text", F.inline(F.array(F.struct(F.from_json("text", ddl).alias("_payload")))))
     fields = [_read_field(F.col("_payload")[name], kind).alias(name) for name, kind in PAYMENT_FIELDS]
     return parsed.select(*keep, "text", *fields)
 
