@@ -129,8 +129,8 @@ def exact_pr_auc(scored: DataFrame, score_col: str, label_col: str = MODEL_LABEL
     curve = (per_score.withColumn("tp", F.sum("pos").over(running))
                       .withColumn("fp", F.sum("neg").over(running))
                       .withColumn("all_pos", F.sum("pos").over(Window.partitionBy()))
-                      .withColumn("precision", F.col("tp") / (F.col("tp") + F.col("fp")))
-                      .withColumn("recall", F.col("tp") / F.col("all_pos")))
+                      .withColumn("precision", F.try_divide(F.col("tp"), F.col("tp") + F.col("fp")))
+                      .withColumn("recall", F.try_divide(F.col("tp"), F.col("all_pos"))))
     first_precision = F.first("precision").over(down.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     steps = (curve.withColumn("prev_recall", F.coalesce(F.lag("recall").over(down), F.lit(0.0)))
                   .withColumn("prev_precision", F.coalesce(F.lag("precision").over(down), first_precision)))

@@ -43,6 +43,11 @@ def spark_rows(df: DataFrame) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.select(*cols).collect()]
 
 
+def normalize(value):
+    """A hashable, comparable form of a collected value (NaN equals NaN, times in microseconds)."""
+    return _norm(value)
+
+
 def _norm(value):
     if isinstance(value, datetime):
         if value.tzinfo is None:
