@@ -65,18 +65,22 @@ def json_string(value: Column) -> Column:
 
 # A decimal number inside a JSON string: optional sign, digits with an optional fraction.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+NUMBER_TYPES = ("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT")
 
 
-def lenient_double(value: Column) -> Column:
-    """A JSON number, or a JSON string holding a decimal number once white space is trimmed."""
-    text = trim_space(json_string(value))
-    from_text = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
-    return F.coalesce(json_double(value), from_text)
+def number_or_decimal_text(value: Column, kind: Column, trimmed_text: Column) -> Column:
+    """A JSON number, or a JSON string holding a decimal number once trimmed, as a double.
+
+    ``kind`` is the value's JSON type (:func:`json_type`) and ``trimmed_text`` its text when it is a
+    string, both computed beforehand so they are evaluated once.
+    """
+    numeric = kind.isin(*NUMBER_TYPES) | kind.startswith("DECIMAL")
+    return (F.when(numeric, value.try_cast("double"))
+             .when(trimmed_text.rlike(DECIMAL_TEXT), trimmed_text.try_cast("double")))
 
 
-def lenient_whole_int(value: Column) -> Column:
-    """Like :func:`lenient_double`, then kept only when it is a whole number within 32-bit range."""
-    number = lenient_double(value)
+def whole_int(number: Column) -> Column:
+    """``number`` as an int when it is a whole number within 32-bit range, else null."""
     whole = (number == F.floor(number)) & (number >= INT32_MIN) & (number <= INT32_MAX)
     return F.when(whole, number.cast("int"))
 

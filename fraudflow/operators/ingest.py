@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fraudflow.config import INGEST_REQUIRED, LATE_AFTER_SECONDS
 from fraudflow.functions import json as J
+from fraudflow.functions.fence import fence
 from fraudflow.functions.time import micros, parse_iso_instant, seconds_between
 
 # Payment fields of a feed message, in archive column order, with how each is read from JSON.
@@ -57,14 +58,13 @@ def parse_payments(raw: DataFrame, value_col: str = "value", keep: tuple[str, ..
     of text that is not a JSON object.
     """
     ddl = ", ".join(f"`{name}` {_JSON_TYPES[kind]}" for name, kind in PAYMENT_FIELDS)
-    # Parse once, then read the fields from the parsed struct. The struct is produced by a generator
-    # (inline of a one-element array) on purpose: filters on the fields, such as the validity check,
-    # cannot be pushed below a generator, whereas below a plain projection Catalyst would substitute
-    # from_json into the filter and parse the text again for every field it tests.
+    # Parse once into a struct column, read the fields from it in a second projection (reading them
+    # straight off an inline from_json would parse the text again per field), then fence the result
+    # so that validity filters test the read fields instead of re-running the parse.
     parsed = raw.select(*keep, F.col(value_col).cast("string").alias("text")).select(
-        *keep, "text", F.inline(F.array(F.struct(F.from_json("text", ddl).alias("_payload")))))
+        *keep, "text", F.from_json("text", ddl).alias("_payload"))
     fields = [_read_field(F.col("_payload")[name], kind).alias(name) for name, kind in PAYMENT_FIELDS]
-    return parsed.select(*keep, "text", *fields)
+    return fence(parsed.select(*keep, "text", *fields))
 
 
 def flag_invalid(parsed: DataFrame, required: tuple[str, ...] = INGEST_REQUIRED) -> DataFrame:

@@ -87,13 +87,23 @@ def feature_arrays(rows: DataFrame) -> DataFrame:
 
 
 def forest_pipeline(params: ForestParams = DEFAULT_FOREST) -> Pipeline:
+    # cacheNodeIds and a larger node-statistics budget cut the passes over the data for deep trees;
+    # they change how the forest is grown, not which forest is grown.
     forest = RandomForestClassifier(featuresCol="features", labelCol=MODEL_LABEL,
-                                    numTrees=params.num_trees, maxDepth=params.max_depth, seed=params.seed)
+                                    numTrees=params.num_trees, maxDepth=params.max_depth, seed=params.seed,
+                                    cacheNodeIds=True, maxMemoryInMB=1024)
     return Pipeline(stages=[assembler(), forest])
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Spread a small input over every core before an iterative job (a forest makes one pass per tree
+    level). Inputs that already have at least as many partitions as cores are left alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def fit_forest(train: DataFrame, params: ForestParams = DEFAULT_FOREST) -> PipelineModel:
-    return forest_pipeline(params).fit(train)
+    return forest_pipeline(params).fit(spread(train))
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -202,7 +212,7 @@ class ModelRegistry:
 def train_and_publish(archive: DataFrame, registry: ModelRegistry, name: str,
                       params: ForestParams = DEFAULT_FOREST) -> dict:
     """The nightly job: training rows, random split, fit, PR-AUC on the holdout, publish, record."""
-    rows = training_rows(archive).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = spread(training_rows(archive)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         require_two_classes(label_counts(rows).collect())
         train, test = random_split(rows, params.train_fraction, params.split_seed)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fraudflow.config import MODEL_FEATURES
 from fraudflow.functions import json as J
+from fraudflow.functions.fence import fence
 from fraudflow.functions.time import format_iso_micros
 
 REQUEST_FIELDS = MODEL_FEATURES
@@ -20,23 +21,42 @@ def validate_requests(requests: DataFrame, body_col: str = "body") -> DataFrame:
     whole numbers within 32-bit range (64.0 reads as 64). No range checks. Adds ``accepted``,
     ``failed`` (``'body'``, or the inputs that do not read, comma-separated; empty when accepted) and
     the four values, all null unless accepted. Row-wise, so it also runs on streams.
+
+    The work is staged in successive projections - parse, JSON types and trimmed text, numbers,
+    checks - so that each intermediate is computed once per row instead of once per use.
     """
-    # Parse once into a struct column; the readers below then work on it without re-parsing.
-    staged = requests.withColumn("_body", J.parse_object(F.col(body_col), REQUEST_FIELDS))
-    parsed = F.col("_body")
-    is_object = parsed.isNotNull() & parsed[J.CORRUPT_COLUMN].isNull()
-    amount = J.lenient_double(parsed["amount"])
-    amount = F.when(~F.isnan(amount) & (F.abs(amount) != F.lit(float("inf"))), amount)
-    values = {"amount": amount}
+    cols = requests.columns
+    parsed = requests.select(*cols, J.parse_object(F.col(body_col), REQUEST_FIELDS).alias("_body"))
+    body = F.col("_body")
+    typed = parsed.select(
+        *cols,
+        (body.isNotNull() & body[J.CORRUPT_COLUMN].isNull()).alias("_object"),
+        *[body[n].alias(f"_{n}_value") for n in REQUEST_FIELDS],
+        *[J.json_type(body[n]).alias(f"_{n}_type") for n in REQUEST_FIELDS],
+    )
+    texts = typed.select(
+        *cols, "_object",
+        *[F.col(f"_{n}_value") for n in REQUEST_FIELDS],
+        *[F.col(f"_{n}_type") for n in REQUEST_FIELDS],
+        *[F.when(F.col(f"_{n}_type") == "STRING", J.trim_space(F.col(f"_{n}_value").try_cast("string")))
+           .alias(f"_{n}_text") for n in REQUEST_FIELDS],
+    )
+    numbers = texts.select(
+        *cols, "_object",
+        *[J.number_or_decimal_text(F.col(f"_{n}_value"), F.col(f"_{n}_type"), F.col(f"_{n}_text")).alias(f"_{n}")
+          for n in REQUEST_FIELDS],
+    )
+    amount = F.col("_amount")
+    values = {"amount": F.when(~F.isnan(amount) & (F.abs(amount) != F.lit(float("inf"))), amount)}
     for name in REQUEST_FIELDS[1:]:
-        values[name] = J.lenient_whole_int(parsed[name])
-    failing = F.concat_ws(",", *[F.when(values[n].isNull(), F.lit(n)) for n in REQUEST_FIELDS])
-    failed = F.when(~F.coalesce(is_object, F.lit(False)), F.lit("body")).otherwise(failing)
-    read = staged.select(*requests.columns, failed.alias("failed"),
-                         *[values[n].alias(f"_{n}") for n in REQUEST_FIELDS])
+        values[name] = J.whole_int(F.col(f"_{name}"))
+    checked = numbers.select(*cols, "_object", *[values[n].alias(f"_{n}") for n in REQUEST_FIELDS])
+    failing = F.concat_ws(",", *[F.when(F.col(f"_{n}").isNull(), F.lit(n)) for n in REQUEST_FIELDS])
+    failed = F.when(~F.coalesce(F.col("_object"), F.lit(False)), F.lit("body")).otherwise(failing)
     accepted = F.col("failed") == ""
-    return read.select(*requests.columns, "failed", accepted.alias("accepted"),
-                       *[F.when(accepted, F.col(f"_{n}")).alias(n) for n in REQUEST_FIELDS])
+    return fence(checked.withColumn("failed", failed)
+                        .select(*cols, "failed", accepted.alias("accepted"),
+                                *[F.when(accepted, F.col(f"_{n}")).alias(n) for n in REQUEST_FIELDS]))
 
 
 def accepted_requests(validated: DataFrame) -> DataFrame:
