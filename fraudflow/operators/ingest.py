@@ -50,12 +50,14 @@ def decode_messages(raw: DataFrame, value_col: str = "value", text_col: str = "t
     return raw.withColumn(text_col, F.col(value_col).cast("string"))
 
 
-def parse_payments(raw: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ("msg_id",)) -> DataFrame:
+def parse_payments(raw: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ("msg_id",),
+                   with_text: bool = True) -> DataFrame:
     """Parse each feed message into payment fields, keeping the decoded text beside them.
 
-    Returns ``keep`` columns, ``text`` and the nine payment fields. Field names match exactly; a
-    missing field, a JSON null or a value of another JSON type reads as null, and so does every field
-    of text that is not a JSON object.
+    Returns ``keep`` columns, ``text`` (unless ``with_text`` is false, when only parsed fields are
+    needed) and the nine payment fields. Field names match exactly; a missing field, a JSON null or a
+    value of another JSON type reads as null, and so does every field of text that is not a JSON
+    object.
     """
     ddl = ", ".join(f"`{name}` {_JSON_TYPES[kind]}" for name, kind in PAYMENT_FIELDS)
     # Parse once into a struct column, read the fields from it in a second projection (reading them
@@ -64,7 +66,7 @@ def parse_payments(raw: DataFrame, value_col: str = "value", keep: tuple[str, ..
     parsed = raw.select(*keep, F.col(value_col).cast("string").alias("text")).select(
         *keep, "text", F.from_json("text", ddl).alias("_payload"))
     fields = [_read_field(F.col("_payload")[name], kind).alias(name) for name, kind in PAYMENT_FIELDS]
-    return fence(parsed.select(*keep, "text", *fields))
+    return fence(parsed.select(*keep, *(["text"] if with_text else []), *fields))
 
 
 def flag_invalid(parsed: DataFrame, required: tuple[str, ...] = INGEST_REQUIRED) -> DataFrame:
@@ -86,9 +88,9 @@ def valid_payments(flagged: DataFrame, keep: tuple[str, ...] = ("msg_id",)) -> D
     return flagged.filter(~F.col("is_bad")).select(*keep, *PAYMENT_COLUMNS)
 
 
-def route_feed(raw: DataFrame, keep: tuple[str, ...] = ("msg_id",)) -> DataFrame:
-    """Parse and flag raw feed messages in one step."""
-    return flag_invalid(parse_payments(raw, keep=keep))
+def route_feed(raw: DataFrame, keep: tuple[str, ...] = ("msg_id",), with_text: bool = True) -> DataFrame:
+    """Parse and flag raw feed messages in one step; ``with_text`` keeps the text dead letters need."""
+    return flag_invalid(parse_payments(raw, keep=keep, with_text=with_text))
 
 
 def is_late(broker_time: Column, event_time: Column, allowance_seconds: int = LATE_AFTER_SECONDS) -> Column:

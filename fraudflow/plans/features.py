@@ -11,7 +11,7 @@ from fraudflow.operators import distinct_keys as dk
 from fraudflow.operators import velocity as vel
 from fraudflow.operators.model import exact_pr_auc
 from fraudflow.plans.ingest import valid_feed_payments
-from fraudflow.session import prepare, work_path
+from fraudflow.session import materialize, prepare, work_path
 from fraudflow.sources.tables import PAYMENT_ARCHIVE, read_table
 from fraudflow.streaming.store import FeatureStore, BatchTable
 
@@ -43,16 +43,20 @@ def upsert_feature_store(spark: SparkSession, root: str) -> DataFrame:
     return store.read().select("feature_key", "key_type", "window_start", "txn_count", "published_at")
 
 
+def _replay_input(spark: SparkSession, root: str) -> DataFrame:
+    # Replay reads the rows twice (slot counts and the join back): parse once, keep three columns.
+    return materialize(valid_feed_payments(spark, root).select("msg_id", "key_type", "event_time"))
+
+
 def replay_velocity_features(spark: SparkSession, root: str) -> DataFrame:
     """The count each valid payment would have been served by the feature store when it arrived."""
-    valid = valid_feed_payments(spark, root).select("msg_id", "key_type", "event_time")
-    return vel.replay_recent_counts(valid, "key_type", DEFAULT_PROFILE).select(
+    return vel.replay_recent_counts(_replay_input(spark, root), "key_type", DEFAULT_PROFILE).select(
         "msg_id", "key_type", "event_time", "recent_count")
 
 
 def replay_velocity_features_scaled(spark: SparkSession, root: str) -> DataFrame:
     """Replay under durations 72 times longer, so sparse traffic exercises the override."""
-    valid = valid_feed_payments(spark, root).select("msg_id", "key_type", "event_time")
+    valid = _replay_input(spark, root)
     replayed = vel.replay_recent_counts(valid, "key_type", SCALED_PROFILE)
     return replayed.select("msg_id", "key_type", "event_time", "recent_count",
                            (F.col("recent_count") > SCALED_PROFILE.threshold).alias("rule_fired"))
@@ -67,8 +71,8 @@ def history_replay_features(spark: SparkSession, root: str) -> DataFrame:
 
 def account_replay_features(spark: SparkSession, root: str) -> DataFrame:
     """Point-in-time velocity counts keyed by paying account."""
-    valid = (valid_feed_payments(spark, root).filter(F.col("account_id").isNotNull())
-             .select("msg_id", "account_id", "event_time"))
+    valid = materialize(valid_feed_payments(spark, root).filter(F.col("account_id").isNotNull())
+                        .select("msg_id", "account_id", "event_time"))
     return vel.replay_recent_counts(valid, "account_id", DEFAULT_PROFILE).select(
         "msg_id", "account_id", "event_time", "recent_count")
 
@@ -90,12 +94,12 @@ def velocity_score_pr_auc(spark: SparkSession, root: str) -> DataFrame:
 
 def _keyed_payments(spark: SparkSession, root: str) -> DataFrame:
     valid = valid_feed_payments(spark, root).filter(F.col("account_id").isNotNull() & F.col("dest_key").isNotNull())
-    return dk.with_payee_key(valid)
+    return dk.with_payee_key(valid).select("msg_id", "account_id", "event_time", "payee_key")
 
 
 def distinct_keys_per_account(spark: SparkSession, root: str) -> DataFrame:
     """Distinct payee keys each account used in the five minutes before each payment."""
-    return dk.distinct_keys_before(_keyed_payments(spark, root), lookback_seconds=300)
+    return dk.distinct_keys_before(materialize(_keyed_payments(spark, root)), lookback_seconds=300)
 
 
 def approx_distinct_keys_per_account(spark: SparkSession, root: str) -> DataFrame:

@@ -15,12 +15,12 @@ def feed(spark: SparkSession, root: str) -> DataFrame:
     return read_table(prepare(spark), root, PAYMENT_FEED)
 
 
-def routed_feed(spark: SparkSession, root: str, keep=("msg_id",)) -> DataFrame:
-    return ing.route_feed(feed(spark, root), keep=keep)
+def routed_feed(spark: SparkSession, root: str, keep=("msg_id",), with_text: bool = True) -> DataFrame:
+    return ing.route_feed(feed(spark, root), keep=keep, with_text=with_text)
 
 
 def valid_feed_payments(spark: SparkSession, root: str, keep=("msg_id",)) -> DataFrame:
-    return ing.valid_payments(routed_feed(spark, root, keep), keep=keep)
+    return ing.valid_payments(routed_feed(spark, root, keep, with_text=False), keep=keep)
 
 
 def parse_payment_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -30,7 +30,7 @@ def parse_payment_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def flag_invalid_payments(spark: SparkSession, root: str) -> DataFrame:
     """Per message: bad or not, and which required fields are missing."""
-    return routed_feed(spark, root).select("msg_id", "is_bad", "missing_fields")
+    return routed_feed(spark, root, with_text=False).select("msg_id", "is_bad", "missing_fields")
 
 
 def dead_letter_payments(spark: SparkSession, root: str) -> DataFrame:
@@ -56,12 +56,12 @@ def account_window_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     """Messages, valid rows, dead letters and late rows per UTC arrival date."""
-    return ing.daily_summary(routed_feed(spark, root, keep=("msg_id", "broker_time")))
+    return ing.daily_summary(routed_feed(spark, root, keep=("msg_id", "broker_time"), with_text=False))
 
 
 def dead_letter_field_counts(spark: SparkSession, root: str) -> DataFrame:
     """Dead letters per combination of missing required fields."""
-    return ing.dead_letter_field_counts(routed_feed(spark, root))
+    return ing.dead_letter_field_counts(routed_feed(spark, root, with_text=False))
 
 
 def late_payment_arrivals(spark: SparkSession, root: str) -> DataFrame:

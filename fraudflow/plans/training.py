@@ -15,7 +15,7 @@ from fraudflow.operators import requests as R
 from fraudflow.operators import velocity as vel
 from fraudflow.plans.ingest import valid_feed_payments
 from fraudflow.plans.serving import looked_up_requests, validated_requests
-from fraudflow.session import checkpoint_root, prepare, work_path
+from fraudflow.session import checkpoint_root, materialize, prepare, work_path
 from fraudflow.sources.tables import MODEL_RUNS, PAYMENT_ARCHIVE, read_table
 
 
@@ -128,7 +128,7 @@ def decide_requests(model, looked_up: DataFrame, threshold: int = DEFAULT_PROFIL
 def replay_decisions_with_model(spark: SparkSession, root: str) -> DataFrame:
     """Backtest full decisions on past valid payments: model class plus replayed velocity override."""
     _, model = trained_registry(spark, root).load_latest(MODEL_NAME)
-    valid = valid_feed_payments(spark, root)
+    valid = materialize(valid_feed_payments(spark, root))
     replayed = vel.replay_recent_counts(valid, "key_type", DEFAULT_PROFILE)
     scorable = replayed.filter(~F.isnan("amount") & F.col("txn_hour").isNotNull() & F.col("origin_score").isNotNull())
     decided = D.apply_velocity_rule(M.score(model, scorable), DEFAULT_PROFILE.threshold)

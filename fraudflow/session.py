@@ -57,3 +57,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/fraudflow/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and read it back with its lineage cut.
+
+    Used where a job reads the same parsed rows in two branches: parsing raw payloads twice would
+    cost far more than writing the few columns the job needs once, and a lost executor then
+    recomputes from the written rows instead of from the raw feed.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -135,9 +135,9 @@ def start_ingest(spark: SparkSession, raw: DataFrame, paths: IngestPaths, *,
     Each query reads the source on its own (so each can recover on its own); run them until any
     stops with :func:`fraudflow.streaming.runner.await_any_then_stop`.
     """
-    routed = route_feed(raw)
     return [
-        start_dead_letters(routed, paths, available_now, dead_letter_format, dead_letter_options),
-        start_archive(routed, paths, available_now=available_now),
-        start_features(spark, routed, paths, profile, available_now=available_now, clock=clock),
+        start_dead_letters(route_feed(raw), paths, available_now, dead_letter_format, dead_letter_options),
+        start_archive(route_feed(raw, with_text=False), paths, available_now=available_now),
+        start_features(spark, route_feed(raw, with_text=False), paths, profile, available_now=available_now,
+                       clock=clock),
     ]
