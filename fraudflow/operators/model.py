@@ -194,7 +194,7 @@ class ModelRegistry:
 
     def publish(self, model: PipelineModel, run: dict) -> None:
         """Save the model as its version, then append its run row: a run row marks a complete model."""
-        model.write().overwrite().save(self.model_path(run["model_name"], run["version"]))
+        model.write().save(self.model_path(run["model_name"], run["version"]))
         self.spark.createDataFrame([run], RUN_SCHEMA).coalesce(1).write.mode("append").parquet(self._runs_path())
 
     def latest_version(self, name: str) -> int | None:

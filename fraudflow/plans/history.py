@@ -24,11 +24,11 @@ def write_by_date(history: DataFrame, path: str, time_col: str = "event_time") -
     """Write the history as Parquet partitioned by ``event_date``, the UTC date of the event time.
 
     Rows are range-partitioned on the event time first, so each task writes one or two dates instead
-    of every task writing a small file into every date folder.
+    of every task writing a small file into every date folder. ``path`` must not exist yet.
     """
     (history.withColumn("event_date", F.to_date(time_col))
             .repartitionByRange(time_col)
-            .write.mode("overwrite").partitionBy("event_date").parquet(path))
+            .write.mode("errorifexists").partitionBy("event_date").parquet(path))
 
 
 def read_by_date(spark: SparkSession, path: str) -> DataFrame:

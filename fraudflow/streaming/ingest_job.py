@@ -76,8 +76,9 @@ def snapshot_publisher(spark: SparkSession, paths: IngestPaths, profile: Velocit
             published.alias("published_at"),
             (published + F.make_dt_interval(secs=F.lit(profile.ttl_seconds))).alias("expires_at"),
         )
-        if table.write_batch(snapshots, batch_id):
-            store.upsert(table.spark.read.parquet(table.batch_folder(batch_id)))
+        table.write_batch(snapshots, batch_id)
+        # Upserting the committed batch again after a retry changes nothing, so always apply it.
+        store.upsert(table.spark.read.parquet(table.batch_folder(batch_id)))
 
     return publish
 

@@ -1,7 +1,8 @@
 """Tables written by streaming jobs, made safe to retry.
 
-``BatchTable`` (feature snapshots, emitted updates, decisions) keeps one folder per micro-batch id: a batch replayed after a failure finds its
-folder committed and writes nothing, so ``foreachBatch`` output is exactly-once. ``FeatureStore`` keeps
+``BatchTable`` (feature snapshots, emitted updates, decisions) keeps one committed folder per
+micro-batch id: a batch replayed after a failure finds its commit and writes nothing, so
+``foreachBatch`` output is exactly-once. Nothing is ever deleted. ``FeatureStore`` keeps
 the feature store as numbered versions: an upsert reads the newest committed version, merges the new
 snapshots keyed by feature key (newest window wins) and commits the next version, so readers never
 see a half-written store and applying the same snapshots twice changes nothing.
@@ -9,6 +10,8 @@ see a half-written store and applying the same snapshots twice changes nothing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudflow.operators.velocity import latest_snapshots
@@ -37,25 +40,47 @@ def child_folders(spark: SparkSession, folder: str) -> list[str]:
 
 
 class BatchTable:
-    """Append-only table written by micro-batches, one committed folder per batch id."""
+    """Append-only table written by micro-batches: ``<path>/batch_id=<n>/attempt=<id>``.
+
+    Each write goes to a fresh attempt folder and nothing is ever deleted. A batch counts once its
+    first attempt has committed; a batch id replayed after a failure finds that commit and writes
+    nothing, and attempts that never committed are ignored by readers.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
 
-    def batch_folder(self, batch_id: int) -> str:
-        return f"{self.path}/batch_id={batch_id}"
+    def _attempts(self, batch_id: int) -> list[str]:
+        folder = f"{self.path}/batch_id={batch_id}"
+        return sorted(f"{folder}/{name}" for name in child_folders(self.spark, folder)
+                      if name.startswith("attempt=") and committed(self.spark, f"{folder}/{name}"))
+
+    def batch_folder(self, batch_id: int) -> str | None:
+        """The committed folder of a batch, or None when it has not committed."""
+        attempts = self._attempts(batch_id)
+        return attempts[0] if attempts else None
 
-    def write_batch(self, snapshots: DataFrame, batch_id: int) -> bool:
-        """Write one batch unless it is already committed; returns whether it wrote."""
-        folder = self.batch_folder(batch_id)
-        if committed(self.spark, folder):
+    def write_batch(self, rows: DataFrame, batch_id: int) -> bool:
+        """Write one batch unless it already committed; returns whether it wrote."""
+        if self.batch_folder(batch_id) is not None:
             return False
-        # Only an uncommitted attempt of this same batch can be in the folder; replace it.
-        snapshots.write.mode("overwrite").parquet(folder)
+        rows.write.mode("errorifexists").parquet(f"{self.path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
         return True
 
+    def committed_folders(self) -> list[str]:
+        found = []
+        for name in child_folders(self.spark, self.path):
+            if name.startswith("batch_id="):
+                folder = self.batch_folder(int(name.split("=", 1)[1]))
+                if folder is not None:
+                    found.append(folder)
+        return found
+
     def read(self, keep_batch_id: bool = False) -> DataFrame:
-        df = self.spark.read.parquet(self.path)
+        folders = self.committed_folders()
+        if not folders:
+            raise FileNotFoundError(f"no committed batch under {self.path}")
+        df = self.spark.read.option("basePath", self.path).parquet(*folders).drop("attempt")
         return df if keep_batch_id else df.drop("batch_id")
 
 
