@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudflow.config import MODEL_FEATURES
@@ -70,6 +70,12 @@ def rejected_field_counts(validated: DataFrame) -> DataFrame:
                      .agg(F.count(F.lit(1)).alias("requests")))
 
 
+def stamp_event_time(df: DataFrame, clock: Column | None = None, out: str = "event_time") -> DataFrame:
+    """Stamp each row with its publication time: ``clock`` (a column) or, when absent, the current
+    time of the query."""
+    return df.withColumn(out, F.current_timestamp() if clock is None else clock)
+
+
 def encode_scored_events(accepted: DataFrame, time_col: str = "received_at") -> DataFrame:
     """The payment message published back to the feed: the four inputs and the event time, no label,
     id or decision. Returns ``value`` as JSON text beside the input columns."""

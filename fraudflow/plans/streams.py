@@ -41,19 +41,17 @@ def ingest_payment_stream(spark: SparkSession, root: str) -> DataFrame:
 def resume_ingest_after_stop(spark: SparkSession, root: str) -> DataFrame:
     """Stop the ingest job after part of the feed is committed and restart it from its checkpoints.
 
-    The feed is landed as four msg_id-ordered files; the first run sees the first two and stops, the
-    restart sees all four and must add only the rest. Returns the final archive.
+    The feed is landed as four msg_id-ordered files; the first run sees the first two, commits them
+    and stops; the restart sees all four and must add only the rest. Returns the final archive.
     """
     prepare(spark)
     paths = ij.IngestPaths(work_path(spark, "resumed_ingest"))
     landing = f"{paths.root}/landing"
     feed = read_table(spark, root, PAYMENT_FEED)
     bounds = land_in_order(feed, landing, "msg_id", parts=4, last_part=1)
-    first = ij.start_ingest(spark, stream_folder(spark, landing, FEED_SCHEMA, 1), paths, available_now=True)
-    await_all(first)
+    await_all(ij.start_ingest(spark, stream_folder(spark, landing, FEED_SCHEMA), paths, available_now=True))
     land_in_order(feed, landing, "msg_id", parts=4, first_part=2, bounds=bounds)
-    second = ij.start_ingest(spark, stream_folder(spark, landing, FEED_SCHEMA, 1), paths, available_now=True)
-    await_all(second)
+    await_all(ij.start_ingest(spark, stream_folder(spark, landing, FEED_SCHEMA), paths, available_now=True))
     return _archive(spark, paths.archive)
 
 
