@@ -99,3 +99,16 @@ def decision_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def undecided_requests(spark: SparkSession, root: str) -> DataFrame:
     """Requests that never got a decision, flagged accepted or rejected at validation."""
     return D.undecided(validated_requests(spark, root), decision_log(spark, root))
+
+
+def served_count_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Decisions whose logged velocity count differs from what the cache served at the request's
+    arrival (a null logged count differs from any served count). Detects drift between the serving
+    path and the cache write log: clock skew, lost writes, or a service reading the wrong key."""
+    served = looked_up_requests(spark, root).select("request_id", "received_at", "key_type", "lookup_status",
+                                                   F.col("recent_count").alias("served_count"))
+    logged = D.distinct_decisions(decision_log(spark, root)).select(
+        "request_id", F.col("recent_count").alias("logged_count"))
+    return (served.join(logged, "request_id")
+                  .filter(~F.col("logged_count").eqNullSafe(F.col("served_count")))
+                  .select("request_id", "received_at", "key_type", "logged_count", "served_count", "lookup_status"))

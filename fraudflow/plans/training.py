@@ -35,6 +35,15 @@ def training_label_counts(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(counts, "is_fraud int, row_count long")
 
 
+def training_rows_with_velocity(spark: SparkSession, root: str) -> DataFrame:
+    """Training rows with the key-type velocity count serving would have seen for each payment, the
+    input of a model that learns from the velocity feature instead of only being overridden by it."""
+    rows = archive(spark, root).select("txn_id", "event_time", *M.TRAINING_COLUMNS)
+    replayed = vel.replay_recent_counts(rows, "key_type", DEFAULT_PROFILE)
+    return M.training_rows(replayed, keep=("txn_id", "recent_count")).select(
+        "txn_id", "amount", "txn_hour", "origin_score", "key_type", "recent_count", "is_fraud")
+
+
 def holdout_split(spark: SparkSession, root: str) -> DataFrame:
     """Repeatable 70/30 split of the training rows by payment id."""
     rows = M.training_rows(archive(spark, root), keep=("txn_id",))

@@ -181,3 +181,19 @@ def test_undecided_requests(spark, sf001):
     reqs = brute.table(sf001, "score_requests")
     got = {r.request_id: r.accepted for r in serving.undecided_requests(spark, sf001).collect()}
     assert got == {r["request_id"]: brute.validate(r["body"])[0] == "" for r in reqs if r["request_id"] not in decided}
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_served_count_mismatches(spark, scale, request):
+    root = request.getfixturevalue(scale)
+    writes = brute.cache_writes(root)
+    reqs = []
+    for r in brute.table(root, "score_requests"):
+        failed, values = brute.validate(r["body"])
+        if failed == "":
+            reqs.append(dict(request_id=r["request_id"], key_type=values["key_type"], as_of=brute.us(r["received_at"])))
+    served = dict(zip((r["request_id"] for r in reqs), (c for _, c in brute.lookup(reqs, writes))))
+    logged = {r["request_id"]: r["recent_count"] for r in brute.table(root, "decision_log")}
+    expected = {rid: (logged[rid], n) for rid, n in served.items() if rid in logged and logged[rid] != n}
+    got = {r.request_id: (r.logged_count, r.served_count) for r in serving.served_count_mismatches(spark, root).collect()}
+    assert got == expected
