@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -65,8 +66,14 @@ def snapshot_publisher(spark: SparkSession, paths: IngestPaths, profile: Velocit
     store = FeatureStore(spark, paths.store)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if not batch.isEmpty():
+                _publish(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _publish(batch: DataFrame, batch_id: int) -> None:
         published = clock(batch, batch_id)
         snapshots = batch.select(
             feature_key(F.col("key_type")).alias("feature_key"),
