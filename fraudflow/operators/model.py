@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fraudflow.config import DEFAULT_FOREST, MODEL_FEATURES, MODEL_LABEL, ForestParams
+from fraudflow.sources.tables import spread
 
 TRAINING_COLUMNS = (*MODEL_FEATURES, MODEL_LABEL)
 
@@ -95,13 +96,6 @@ def forest_pipeline(params: ForestParams = DEFAULT_FOREST) -> Pipeline:
     return Pipeline(stages=[assembler(), forest])
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Spread a small input over every core before an iterative job (a forest makes one pass per tree
-    level). Inputs that already have at least as many partitions as cores are left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
-
-
 def fit_forest(train: DataFrame, params: ForestParams = DEFAULT_FOREST) -> PipelineModel:
     return forest_pipeline(params).fit(spread(train))
 

@@ -10,14 +10,14 @@ from fraudflow.operators import cache as C
 from fraudflow.operators import decisions as D
 from fraudflow.operators import requests as R
 from fraudflow.session import prepare
-from fraudflow.sources.tables import CACHE_WRITES, DECISION_LOG, SCORE_REQUESTS, read_table
+from fraudflow.sources.tables import CACHE_WRITES, DECISION_LOG, SCORE_REQUESTS, read_table, spread
 
 # Instant at which the cache content is inspected by ``unexpired_features_as_of``.
 INSPECTION_INSTANT = "2026-03-09 12:00:00"
 
 
 def validated_requests(spark: SparkSession, root: str) -> DataFrame:
-    return R.validate_requests(read_table(prepare(spark), root, SCORE_REQUESTS))
+    return R.validate_requests(spread(read_table(prepare(spark), root, SCORE_REQUESTS)))
 
 
 def validate_score_requests(spark: SparkSession, root: str) -> DataFrame:

@@ -68,6 +68,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input that arrives in fewer partitions than the session has cores.
+
+    A small table stored as one Parquet row group is scanned by a single task; when each row then
+    costs real CPU (JSON parsing, model fitting) a round-robin repartition lets every core work. An
+    input that already has enough partitions - any large table - is returned untouched, so this never
+    adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` under ``root`` as a file stream with its fixed schema.
 
