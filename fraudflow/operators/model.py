@@ -196,11 +196,20 @@ class ModelRegistry:
         return None if top is None else int(top)
 
     def load_latest(self, name: str) -> tuple[int, PipelineModel]:
-        """The newest saved version; raises when none exists, before any scoring starts."""
+        """The newest saved version; raises when none exists, before any scoring starts.
+
+        A saved version never changes, so a model already loaded in this process is reused.
+        """
         version = self.latest_version(name)
         if version is None:
             raise FileNotFoundError(f"no saved model named {name!r} under {self.root}")
-        return version, PipelineModel.load(self.model_path(name, version))
+        path = self.model_path(name, version)
+        if path not in _LOADED:
+            _LOADED[path] = PipelineModel.load(path)
+        return version, _LOADED[path]
+
+
+_LOADED: dict[str, PipelineModel] = {}
 
 
 def train_and_publish(archive: DataFrame, registry: ModelRegistry, name: str,
