@@ -119,3 +119,37 @@ def test_late_rows_follow_the_watermark(spark, tmp_path):
     assert emitted == [(0, "10:00", 2), (0, "10:05", 1), (1, "10:00", 3), (2, "10:05", 2), (3, "10:00", 4), (4, "10:05", 3)]
     assert spark.read.parquet(paths.archive).count() == 8
     assert spark.read.parquet(paths.dead_letters).count() == 0
+
+
+def test_hard_stop_mid_stream_then_restart(spark, sf0001, tmp_path):
+    import time as clock
+    from fraudflow.sources.replay import land_in_order
+    landing = str(tmp_path / "landing")
+    land_in_order(read_table(spark, sf0001, PAYMENT_FEED), landing, "msg_id", parts=6)
+    paths = ij.IngestPaths(str(tmp_path / "job"))
+    raw = stream_folder(spark, landing, FEED_SCHEMA, max_files_per_trigger=1)
+    queries = ij.start_ingest(spark, raw, paths)
+    deadline = clock.time() + 120
+    while clock.time() < deadline and not all(q.lastProgress and q.lastProgress["batchId"] >= 1 for q in queries[:2]):
+        clock.sleep(0.2)
+    for q in queries:
+        q.stop()
+    raw = stream_folder(spark, landing, FEED_SCHEMA, max_files_per_trigger=1)
+    await_all(ij.start_ingest(spark, raw, paths, available_now=True))
+    archive = spark.read.parquet(paths.archive).select(*PAYMENT_COLUMNS)
+    assert rows_of(archive) == rows_of(ingest.valid_payments(spark, sf0001).select(*PAYMENT_COLUMNS))
+    assert rows_of(spark.read.parquet(paths.dead_letters)) == rows_of(ingest.dead_letter_payments(spark, sf0001))
+
+
+def test_replayed_batch_writes_nothing(spark, sf0001, tmp_path):
+    from fraudflow.streaming.store import BatchTable
+    paths = ij.IngestPaths(str(tmp_path / "job"))
+    publish = ij.snapshot_publisher(spark, paths, clock=lambda batch, batch_id: F.lit("2026-03-02 10:00:00").cast("timestamp"))
+    updates = ingest.key_type_window_counts(spark, sf0001)
+    publish(updates, 7)
+    first = rows_of(BatchTable(spark, paths.snapshots).read(keep_batch_id=True))
+    store = rows_of(spark.read.parquet(f"{paths.store}/version=1"))
+    publish(updates, 7)
+    assert rows_of(BatchTable(spark, paths.snapshots).read(keep_batch_id=True)) == first
+    assert rows_of(spark.read.parquet(f"{paths.store}/version=2")) == store
+    assert sum(first.values()) == updates.count()
