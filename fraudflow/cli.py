@@ -31,8 +31,9 @@ def _ingest(spark, args) -> None:
     if args.kafka:
         options = kafka_source_options(args.kafka, args.topic, username=os.environ.get("FEED_USER"),
                                        password=os.environ.get("FEED_PASSWORD"))
+        # A message id unique across topic partitions: partition * 2^40 + offset.
         raw = spark.readStream.format("kafka").options(**options).load().selectExpr(
-            "CAST(offset AS BIGINT) AS msg_id", "value")
+            "CAST(partition AS BIGINT) * 1099511627776 + offset AS msg_id", "value")
         dlq = kafka_sink_options(args.kafka, args.dlq_topic, username=os.environ.get("FEED_USER"),
                                  password=os.environ.get("FEED_PASSWORD"))
         queries = ingest_job.start_ingest(spark, raw, paths, available_now=args.once,
@@ -82,7 +83,7 @@ def main(argv: list[str] | None = None) -> None:
     score.add_argument("--out", required=True)
     score.add_argument("--once", action="store_true")
     args = parser.parse_args(argv)
-    spark = build_session(app_name=f"fraudflow-{args.command}")
+    spark = build_session(app_name=f"fraudflow-{args.command}", rocksdb_state=args.command != "train")
     {"ingest": _ingest, "train": _train, "score": _score}[args.command](spark, args)
 
 

@@ -18,9 +18,20 @@ SESSION_DEFAULTS = {
 }
 
 
-def build_session(master: str | None = None, app_name: str = "fraudflow", conf: dict | None = None) -> SparkSession:
+# Streaming state kept in RocksDB (off-heap, spills to local disk) instead of the JVM heap, for jobs
+# whose state grows with accounts or keys.
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def build_session(master: str | None = None, app_name: str = "fraudflow", conf: dict | None = None,
+                  rocksdb_state: bool = False) -> SparkSession:
     """Create or reuse a session with the library's defaults; ``conf`` overrides them."""
     builder = SparkSession.builder.appName(app_name)
+    if rocksdb_state:
+        conf = {**ROCKSDB_STATE, **(conf or {})}
     if master:
         builder = builder.master(master)
     for key, value in {**SESSION_DEFAULTS, **(conf or {})}.items():
