@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudflow.config import DEFAULT_PROFILE, MODEL_NAME
-from fraudflow.functions.time import MICROS
 from fraudflow.operators.cache import parse_cache_writes
 from fraudflow.operators.ingest import PAYMENT_COLUMNS, route_feed, valid_payments
 from fraudflow.plans.training import trained_registry
