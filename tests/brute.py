@@ -12,7 +12,7 @@ from datetime import datetime, timedelta, timezone
 
 import pyarrow.parquet as pq
 
-from reference_parse import first_object, parse_payment
+from naive_parse import first_object, parse_payment
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 WS = " \t\n\r\x0b\x0c"

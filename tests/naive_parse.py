@@ -1,4 +1,4 @@
-"""Brute-force Python readers used by the tests to check the Spark operators row by row."""
+"""Naive Python readers of feed messages, used by the tests to check the Spark parser row by row."""
 
 from __future__ import annotations
 

@@ -62,8 +62,8 @@ def test_parser_edge_cases(spark):
                 assert got == value, (text, name, got)
 
 
-def test_reference_dead_letter_case(spark):
-    # The reference's routing test: a good payment, one without amount, one without key type.
+def test_routing_of_missing_required_fields(spark):
+    # A good payment, one without amount and one without key type (made up for the test).
     payloads = [
         '{"amount":100.0,"txn_hour":14,"origin_score":90,"key_type":1,"event_time":"2026-05-12T10:00:00Z"}',
         '{"amount":null,"txn_hour":14,"origin_score":90,"key_type":1,"event_time":"2026-05-12T10:00:00Z"}',

@@ -125,8 +125,8 @@ def test_lookup_expiry_ties_and_unreadable(spark):
                    6: ("unreadable", 0), 7: ("expired", 0), 8: ("missing", 0)}
 
 
-def test_reference_velocity_override_case(spark):
-    # The reference's service test: model says 0, the cache holds "15" -> blocked for velocity.
+def test_cached_count_above_threshold_blocks(spark):
+    # The model says 0 and the cache holds "15": the payment is blocked for velocity.
     writes = spark.createDataFrame([("feature_store:tipo_chave:1:qtd_5min", "15", "2026-05-12 10:00:00", 360)],
                                    "feature_key string, value string, written_at string, ttl_seconds int") \
         .withColumn("written_at", F.col("written_at").cast("timestamp"))
