@@ -153,3 +153,16 @@ def test_replayed_batch_writes_nothing(spark, sf0001, tmp_path):
     assert rows_of(BatchTable(spark, paths.snapshots).read(keep_batch_id=True)) == first
     assert rows_of(spark.read.parquet(f"{paths.store}/version=2")) == store
     assert sum(first.values()) == updates.count()
+
+
+def test_stream_feature_store_keeps_newest_window(spark, sf0001):
+    store = {r.key_type: r for r in streams.stream_feature_snapshots(spark, sf0001).collect()}
+    newest = {}
+    for r in ingest.key_type_window_counts(spark, sf0001).collect():
+        if r.key_type not in newest or r.window_start > newest[r.key_type].window_start:
+            newest[r.key_type] = r
+    assert store.keys() == newest.keys()
+    for k, r in store.items():
+        assert (r.window_start, r.txn_count) == (newest[k].window_start, newest[k].txn_count)
+        assert r.feature_key == f"feature_store:tipo_chave:{k}:qtd_5min"
+        assert (r.expires_at - r.published_at).total_seconds() == 360
