@@ -76,8 +76,13 @@ def spread(df: DataFrame) -> DataFrame:
     input that already has enough partitions - any large table - is returned untouched, so this never
     adds a shuffle at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (a remote client) keep the input as it is.
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
