@@ -242,3 +242,18 @@ def latest_registered(runs: DataFrame) -> DataFrame:
     best = F.max_by(F.struct("model_name", "version", "run_id", "pr_auc", "ended_at"),
                     F.struct("version", "ended_at"))
     return finished.groupBy("model_name").agg(best.alias("r")).select("r.*")
+
+
+def quality_regressions(runs: DataFrame) -> DataFrame:
+    """Finished versions whose PR-AUC is below that of the previous finished version of the same name.
+
+    Every trained model is published with no quality gate, so this is where a worse model shows up.
+    The run table holds a handful of rows per name; the window per name is tiny.
+    """
+    finished = runs.filter((F.col("status") == "FINISHED") & F.col("version").isNotNull())
+    by_version = Window.partitionBy("model_name").orderBy("version")
+    return (finished.select("model_name", "version", "pr_auc",
+                            F.lag("version").over(by_version).alias("previous_version"),
+                            F.lag("pr_auc").over(by_version).alias("previous_pr_auc"))
+                    .filter(F.col("pr_auc") < F.col("previous_pr_auc"))
+                    .withColumn("pr_auc_drop", F.col("previous_pr_auc") - F.col("pr_auc")))

@@ -78,3 +78,13 @@ def untrainable_valid_payments(spark: SparkSession, root: str) -> DataFrame:
 def payment_range_checks(spark: SparkSession, root: str) -> DataFrame:
     """Valid payments failing optional range checks, naming the checks."""
     return ing.range_check_failures(valid_feed_payments(spark, root))
+
+
+def dead_letter_rate_by_partition(spark: SparkSession, root: str) -> DataFrame:
+    """Messages and dead letters per feed partition and UTC arrival date, with the dead-letter share,
+    to trace a misbehaving producer to the partition it writes to."""
+    flagged = routed_feed(spark, root, keep=("msg_id", "feed_partition", "broker_time"), with_text=False)
+    return (flagged.groupBy("feed_partition", F.to_date("broker_time").alias("arrival_date"))
+                   .agg(F.count(F.lit(1)).alias("messages"),
+                        F.count(F.when(F.col("is_bad"), 1)).alias("dead_letters"))
+                   .withColumn("dead_letter_share", F.col("dead_letters") / F.col("messages")))

@@ -70,6 +70,11 @@ def latest_model_version(spark: SparkSession, root: str) -> DataFrame:
     return M.latest_registered(model_runs(spark, root))
 
 
+def model_quality_regressions(spark: SparkSession, root: str) -> DataFrame:
+    """Published model versions that scored worse than the version before them."""
+    return M.quality_regressions(model_runs(spark, root))
+
+
 def nightly_fraud_training(spark: SparkSession, root: str) -> DataFrame:
     """Fit the forest on the whole archive, measure holdout PR-AUC, publish the next version."""
     registry = M.ModelRegistry(spark, work_path(spark, "registry"), history=model_runs(spark, root))

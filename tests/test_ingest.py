@@ -164,3 +164,21 @@ def test_untrainable_and_range_checks(spark, scale, request):
     assert got == {r["msg_id"]: lacking(r) for r in valid if lacking(r)}
     got = {r.msg_id: r.failed_checks for r in plans.payment_range_checks(spark, root).collect()}
     assert got == {r["msg_id"]: failed(r) for r in valid if failed(r)}
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_dead_letter_rate_by_partition(spark, scale, request):
+    root = request.getfixturevalue(scale)
+    parts = {r["msg_id"]: r["feed_partition"] for r in brute.table(root, "payment_feed")}
+    expected = Counter()
+    for r in brute.feed_rows(root):
+        key = (parts[r["msg_id"]], r["broker_us"] // 86_400_000_000)
+        expected[key + ("m",)] += 1
+        expected[key + ("d",)] += r["is_bad"]
+    got = Counter()
+    for r in plans.dead_letter_rate_by_partition(spark, root).select(
+            "feed_partition", F.unix_date("arrival_date").alias("d"), "messages", "dead_letters", "dead_letter_share").collect():
+        got[(r.feed_partition, r.d, "m")] += r.messages
+        got[(r.feed_partition, r.d, "d")] += r.dead_letters
+        assert abs(r.dead_letter_share - r.dead_letters / r.messages) < 1e-12
+    assert +got == +expected
