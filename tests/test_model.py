@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from fraudflow.config import MODEL_NAME
+from fraudflow.config import MODEL_NAME, ForestParams
 from fraudflow.operators import model as M
 from fraudflow.plans import training
 
@@ -104,3 +104,16 @@ def test_model_decisions(spark, sf001):
     assert all((r.reason == "high_recent_frequency") == (r.recent_count > 10) for r in decisions)
     replayed = training.replay_decisions_with_model(spark, sf001).collect()
     assert all(r.fraud_alert == (r.recent_count > 10 or r.prediction == 1) for r in replayed)
+
+
+def test_published_model_scores_like_the_fitted_one(spark, sf0001, tmp_path):
+    rows = training.training_rows(spark, sf0001)
+    model = M.fit_forest(rows, ForestParams(num_trees=5, max_depth=4))
+    registry = M.ModelRegistry(spark, str(tmp_path / "registry"))
+    registry.publish(model, {"model_name": "check", "version": 1, "num_trees": 5, "max_depth": 4,
+                             "train_rows": rows.count(), "test_rows": 0, "pr_auc": 0.0})
+    version, loaded = registry.load_latest("check")
+    assert version == 1
+    before = Counter(map(tuple, M.score(model, rows).collect()))
+    after = Counter(map(tuple, M.score(loaded, rows).collect()))
+    assert before == after
