@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fraudflow.config import DEFAULT_PROFILE, VelocityProfile
+from fraudflow.functions.time import MICROS, micros
 from fraudflow.operators import velocity as vel
 from fraudflow.operators.cache import lookup_counts
 from fraudflow.operators.decisions import apply_velocity_rule
@@ -88,9 +89,18 @@ def slot_count_updates(feed_stream: DataFrame, profile: VelocityProfile = DEFAUL
     return vel.slot_counts(valid, "key_type", profile)
 
 
-def published_snapshots(spark: SparkSession, updates_path: str, profile: VelocityProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Snapshots as published so far: the last emitted count of each slot, summed within windows."""
-    slots = last_emitted(BatchTable(spark, updates_path).read(keep_batch_id=True), ["key_type", "slot"], ["slot_count"])
+def published_snapshots(updates: BatchTable, profile: VelocityProfile = DEFAULT_PROFILE,
+                        first_slot: int | None = None) -> DataFrame:
+    """Snapshots as published so far: the last emitted count of each slot, summed within windows.
+
+    With ``first_slot``, only slots from there on are read (plus the earlier slots of its window,
+    which the running sums need), so a long-running lookup reads a bounded span of history.
+    """
+    rows = updates.read(keep_batch_id=True)
+    if first_slot is not None:
+        per_window = profile.window_seconds // profile.trigger_seconds
+        rows = rows.filter(F.col("slot") >= F.lit(first_slot - per_window))
+    slots = last_emitted(rows, ["key_type", "slot"], ["slot_count"])
     return vel.running_snapshots(slots, "key_type", profile)
 
 
@@ -100,10 +110,17 @@ def start_live_lookup(spark: SparkSession, requests_stream: DataFrame, updates_p
     """Serve each accepted request the newest unexpired snapshot published before its arrival, reading
     the snapshots another query keeps publishing to ``updates_path``."""
     table = BatchTable(spark, out_path)
+    updates = BatchTable(spark, updates_path)
+    step = profile.trigger_seconds * MICROS
 
     def lookup(batch: DataFrame, batch_id: int) -> None:
         accepted = validate_requests(batch).filter(F.col("accepted"))
-        snaps = published_snapshots(spark, updates_path, profile)
+        earliest = accepted.agg(F.min(micros(F.col("received_at")))).first()[0]
+        if earliest is None:
+            return
+        # A snapshot older than the TTL before the batch's first request can serve none of them.
+        first_slot = (earliest - profile.ttl_seconds * MICROS) // step - 1
+        snaps = published_snapshots(updates, profile, first_slot)
         served = vel.replay_against(accepted.select("request_id", "key_type", "received_at"), snaps,
                                      "key_type", profile, "received_at")
         table.write_batch(served.select("request_id", "key_type", "received_at", "recent_count"), batch_id)

@@ -49,6 +49,7 @@ class BatchTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
+        self._committed: dict[int, str] = {}
 
     def _attempts(self, batch_id: int) -> list[str]:
         folder = f"{self.path}/batch_id={batch_id}"
@@ -56,9 +57,14 @@ class BatchTable:
                       if name.startswith("attempt=") and committed(self.spark, f"{folder}/{name}"))
 
     def batch_folder(self, batch_id: int) -> str | None:
-        """The committed folder of a batch, or None when it has not committed."""
-        attempts = self._attempts(batch_id)
-        return attempts[0] if attempts else None
+        """The committed folder of a batch, or None when it has not committed. A committed batch
+        never changes, so its folder is remembered instead of being looked up again."""
+        if batch_id not in self._committed:
+            attempts = self._attempts(batch_id)
+            if not attempts:
+                return None
+            self._committed[batch_id] = attempts[0]
+        return self._committed[batch_id]
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> bool:
         """Write one batch unless it already committed; returns whether it wrote."""
