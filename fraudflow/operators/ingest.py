@@ -2,8 +2,9 @@
 
 A message is bad only when a field the ingest needs (amount, event time, key type) is missing after
 parsing. Everything else - NaN or negative amounts, hour 99, missing labels, extra fields - is
-archived as it is and judged later by training or by optional range checks. All operators here are
-row-wise, so they run unchanged on batch and streaming DataFrames without a shuffle.
+archived as it is and judged later by training or by optional range checks. Parsing, routing and
+the row checks are row-wise, so they run unchanged on batch and streaming DataFrames without a
+shuffle; the reconciliation summaries are partial-then-final aggregates over small group keys.
 """
 
 from __future__ import annotations
