@@ -87,6 +87,15 @@ def velocity_threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
     return vel.threshold_sweep(history_replay_features(spark, root), range(0, 21))
 
 
+def account_velocity_threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """The override backtest with the velocity count keyed by paying account instead of key type: for
+    thresholds 0 to 20, archived payments blocked and labelled fraud caught or missed. Payments without
+    an account (re-published after scoring) are left out. Compares the per-user feature with the
+    global one, which blocks every payer of a busy key type."""
+    rows = archive(spark, root).filter(F.col("account_id").isNotNull()).select("account_id", "event_time", "is_fraud")
+    return vel.threshold_sweep(vel.replay_recent_counts(rows, "account_id", DEFAULT_PROFILE), range(0, 21))
+
+
 def velocity_score_pr_auc(spark: SparkSession, root: str) -> DataFrame:
     """PR-AUC of the replayed velocity count as a fraud score."""
     return exact_pr_auc(history_replay_features(spark, root), "recent_count", "is_fraud")
