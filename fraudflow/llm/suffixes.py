@@ -129,12 +129,13 @@ def merge_runs(runs: list[tuple[list[bytes], list[int]]]) -> tuple[list[tuple[in
     return order, shared
 
 
-RUN = "bucket int, size int, marks binary, at binary, common binary, lengths binary, rests binary, before binary"
+RUN = "bucket int, size int, places binary, marks binary, at binary, common binary, lengths binary, rests binary, before binary"
 
 
 def sorted_runs(texts: DataFrame, buckets: int) -> DataFrame:
     """One row per task's chunk and bucket: the front-coded run of its suffixes of ``LENGTH`` bytes, with up to
-    ``SLIDE`` bytes that stand before each. Suffixes with equal first parts go to the same bucket."""
+    ``SLIDE`` bytes that stand before each. Suffixes with equal first parts go to the same bucket; those equal on
+    both sides are one suffix with several places, so what many documents share stays small."""
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in chunks(batches, "_text"):
             spots = rows.column("spots")
@@ -145,23 +146,29 @@ def sorted_runs(texts: DataFrame, buckets: int) -> DataFrame:
             data, marks = texts.data.tobytes(), rows.column("mark").to_pylist()
             after = [data[p:min(p + LENGTH, e)] for p, e in zip(place.tolist(), texts.ends[owner].tolist())]
             before = [data[max(p - SLIDE, s):p] for p, s in zip(place.tolist(), texts.starts[owner].tolist())]
+            alike: dict[tuple[bytes, bytes], list[int]] = {}
+            for i, around in enumerate(zip(before, after)):
+                alike.setdefault(around, []).append(i)
             groups: dict[int, list[int]] = {}
-            for i, b in enumerate(bucket.tolist()):
-                groups.setdefault(b, []).append(i)
+            for first, *_ in alike.values():
+                groups.setdefault(int(bucket[first]), []).append(first)
             out = []
             for b, own in groups.items():
                 own.sort(key=after.__getitem__)
                 common = [0, *(common_prefix(after[i], after[j], 0) for i, j in zip(own, own[1:]))]
+                places = [alike[before[i], after[i]] for i in own]
+                every = [i for some in places for i in some]
                 out.append({
-                    "bucket": b, "size": len(own), "marks": b"".join(marks[owner[i]] for i in own),
-                    "at": at[own].astype("<i4").tobytes(), "common": bytes(common),
+                    "bucket": b, "size": len(own), "places": np.array([len(x) for x in places], "<i4").tobytes(),
+                    "marks": b"".join(marks[owner[i]] for i in every),
+                    "at": at[every].astype("<i4").tobytes(), "common": bytes(common),
                     "lengths": bytes(len(after[i]) for i in own) + bytes(len(before[i]) for i in own),
                     "rests": b"".join(after[i][c:] for i, c in zip(own, common)),
                     "before": b"".join(before[i] for i in own)})
             if out:
                 yield pa.RecordBatch.from_pylist(out, pa.schema([
                     ("bucket", pa.int32()), ("size", pa.int32()),
-                    *((name, pa.binary()) for name in ("marks", "at", "common", "lengths", "rests", "before"))]))
+                    *((name, pa.binary()) for name in ("places", "marks", "at", "common", "lengths", "rests", "before"))]))
 
     return texts.select("mark", "spots", "_text").mapInArrow(sort, RUN)
 
@@ -178,9 +185,10 @@ def read_run(run: dict) -> tuple[list[bytes], list[int], list[bytes]]:
     return suffixes, common, before
 
 
-def repeated_strings(before: list[bytes], after: list[bytes], group: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Strings of ``LENGTH`` bytes around the places that occur twice or more within a group: for each row with
-    any, (row, start, end) of their unions, relative to its place. Compares 64-bit hashes."""
+def repeated_strings(before: list[bytes], after: list[bytes], group: np.ndarray,
+                     places: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Strings of ``LENGTH`` bytes around the places that occur twice or more within a group, or in a row that
+    stands for several ``places``: for each row with any, (row, start, end) of their unions, relative to its place. Compares 64-bit hashes."""
     n, width = len(after), SLIDE + LENGTH
     rows = np.frombuffer(b"".join(b.rjust(SLIDE, b"\0") + a.ljust(LENGTH, b"\0") for b, a in zip(before, after)),
                          np.uint8).reshape(n, width)
@@ -195,6 +203,7 @@ def repeated_strings(before: list[bytes], after: list[bytes], group: np.ndarray)
         own = mix((total[whole, start + LENGTH] - total[whole, start]) * powers(width)[1][start]) ^ salt[whole]
         order = np.argsort(own)
         same = np.flatnonzero(own[order][1:] == own[order][:-1])
+        twice[whole, back + 1] = places[whole] > 1
         twice[whole[order[same]], back + 1] = twice[whole[order[same + 1]], back + 1] = True
     row, first = np.nonzero(twice[:, 1:] & ~twice[:, :-1])
     _, last = np.nonzero(twice[:, :-1] & ~twice[:, 1:])
@@ -208,11 +217,22 @@ def merged_repeats(runs: DataFrame) -> DataFrame:
         read = [read_run(run) for run in runs]
         order, common = merge_runs([(suffixes, shared) for suffixes, shared, _ in read])
         group = np.cumsum(np.array(common) < PART)
-        row, low, high = repeated_strings([read[r][2][i] for r, i in order], [read[r][0][i] for r, i in order], group)
-        at = [np.frombuffer(run["at"], "<i4") for run in runs]
-        place = np.array([at[r][i] for r, i in order], np.int64)[row]
-        marks = [runs[r]["marks"][16 * i:16 * i + 16] for r, i in (order[k] for k in row.tolist())]
-        return pa.table({"mark": pa.array(marks, pa.binary()), "low": place + low, "high": place + high})
+        counts = [np.frombuffer(run["places"], "<i4").astype(np.int64) for run in runs]
+        begins = [np.cumsum(count) - count for count in counts]
+        row, low, high = repeated_strings([read[r][2][i] for r, i in order], [read[r][0][i] for r, i in order], group,
+                                          np.array([counts[r][i] for r, i in order]))
+        # Each stretch holds at every place that its row stands for.
+        run_of, number = (np.array(order, np.int64).reshape(-1, 2)[row].T)
+        sizes = np.array([counts[r][i] for r, i in zip(run_of, number)], np.int64)
+        first = np.array([begins[r][i] for r, i in zip(run_of, number)], np.int64)
+        which = np.repeat(first, sizes) + np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        which += np.cumsum([0, *(count.sum() for count in counts)])[np.repeat(run_of, sizes)]
+        at = np.frombuffer(b"".join(run["at"] for run in runs), "<i4")
+        place = at[which]
+        marks = pa.FixedSizeBinaryArray.from_buffers(
+            pa.binary(16), len(at), [None, pa.py_buffer(b"".join(run["marks"] for run in runs))]).take(pa.array(which))
+        return pa.table({"mark": marks.cast(pa.binary()), "low": place + np.repeat(low, sizes),
+                         "high": place + np.repeat(high, sizes)})
 
     return runs.groupBy("bucket").applyInArrow(merge, "mark binary, low long, high long")
 
@@ -257,6 +277,7 @@ def drop_repeated_strings(docs: DataFrame, id_column: str = "doc_id", text: str
     place = F.xxhash64("mark", "at")
     again = (places.groupBy("part").agg(F.min(place).alias("low"), F.max(place).alias("high"))
              .where("low <> high").select("part"))
+    again = staged(again, "repeated-parts")
     spots = places.join(again, "part").groupBy("mark").agg(F.collect_set("at").alias("spots"))
     one = spots.join(single, "mark").withColumnRenamed("mark", "_mark").drop("copies")
     texts = staged(source.join(one, (F.col("mark") == F.col("_mark")) & F.col("_id").eqNullSafe(F.col("_of")))
