@@ -29,7 +29,7 @@ SPACE = r"\t-\r \x85\xa0  -     　"
 SPLIT = PATTERN.replace(r"[^\s", f"[^{SPACE}").replace(r"\s", f"[{SPACE}]").replace(r"(?!\S)", f"(?![^{SPACE}])")
 
 # Encoded pieces a worker remembers: the newest this many, and as many that were met before them.
-REMEMBERED = 350_000
+REMEMBERED = 250_000
 # Bytes of new pieces in one recursive query, whose rounds are all held in memory.
 BATCH_ROWS = 300_000
 
@@ -79,7 +79,7 @@ class Codec:
         self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         pairs = [(ranks[token[:k]], ranks[token[k:]], rank) for token, rank in ranks.items()
                  for k in range(1, len(token)) if token[:k] in ranks and token[k:] in ranks]
-        self.sql = duckdb.connect(config={"threads": 1, "memory_limit": "600MB"})
+        self.sql = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
         self._table("new_merges", l=[p[0] for p in pairs], r=[p[1] for p in pairs], merged=[p[2] for p in pairs])
         self.sql.execute("CREATE TABLE merges AS FROM new_merges")
         # A byte stands for the character with its number, so that text functions can join tokens.
@@ -159,7 +159,7 @@ def encode_texts(docs: DataFrame, keep: list[str], vocabulary: str, text: str =
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = worker_codec(vocabulary, ranks.value)
-        for rows, _ in chunks(batches, "_text", 8 << 20):
+        for rows, _ in chunks(batches, "_text", 4 << 20):
             ids = codec.encode(pc.fill_null(rows.column("_text"), "").to_pylist())
             yield pa.RecordBatch.from_arrays([*rows.columns[:-1], pa.array(ids, pa.binary()), pa.array(codec.decode(ids), pa.binary())],
                                              [*rows.schema.names[:-1], "token_ids", "decoded"])
