@@ -28,7 +28,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 SPACE = r"\t-\r \x85\xa0  -     　"
 SPLIT = PATTERN.replace(r"[^\s", f"[^{SPACE}").replace(r"\s", f"[{SPACE}]").replace(r"(?!\S)", f"(?![^{SPACE}])")
 
-# Encoded pieces a worker remembers: the newest this many, and as many that were met before them.
+# Encoded pieces a task remembers: the newest this many, and as many that were met before them.
 REMEMBERED = 250_000
 # Bytes of new pieces in one recursive query, whose rounds are all held in memory.
 BATCH_ROWS = 300_000
@@ -69,7 +69,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class Codec:
-    """Encodes and decodes with one vocabulary; a worker process keeps it from task to task."""
+    """Encodes and decodes with one vocabulary; lives as long as a task."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
@@ -135,16 +135,6 @@ class Codec:
         return out
 
 
-_codecs: dict[str, Codec] = {}
-
-
-def worker_codec(vocabulary: str, ranks: dict[bytes, int]) -> Codec:
-    if vocabulary not in _codecs:
-        _codecs.clear()
-        _codecs[vocabulary] = Codec(ranks)
-    return _codecs[vocabulary]
-
-
 def encode_texts(docs: DataFrame, keep: list[str], vocabulary: str, text: str = "text") -> DataFrame:
     """Each document's ``keep`` columns, ``token_ids`` (packed as little-endian unsigned 32-bit integers) and
     ``decoded``, the bytes these ids stand for.
@@ -158,7 +148,7 @@ def encode_texts(docs: DataFrame, keep: list[str], vocabulary: str, text: str =
     schema = source.drop("_text").schema.add("token_ids", "binary").add("decoded", "binary")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = worker_codec(vocabulary, ranks.value)
+        codec = Codec(ranks.value)
         for rows, _ in chunks(batches, "_text", 4 << 20):
             ids = codec.encode(pc.fill_null(rows.column("_text"), "").to_pylist())
             yield pa.RecordBatch.from_arrays([*rows.columns[:-1], pa.array(ids, pa.binary()), pa.array(codec.decode(ids), pa.binary())],
