@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 MICROS = 1_000_000
 
 # yyyy-MM-ddTHH:mm:ss, 0 to 6 fraction digits, then Z, a +HH:MM/-HH:MM offset or nothing (UTC).
-ISO_INSTANT = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(?:\.(\d{1,6}))?(Z|[+-]\d{2}:\d{2})?$"
+ISO_INSTANT = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(?:\.(\d{1,6}))?(Z|[+-]\d{2}:\d{2})?\z"
 
 
 def parse_iso_instant(text: Column) -> Column:

@@ -16,16 +16,21 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fraudflow.config import DEFAULT_FOREST, MODEL_FEATURES, MODEL_LABEL, ForestParams
-from fraudflow.sources.tables import spread
 
 TRAINING_COLUMNS = (*MODEL_FEATURES, MODEL_LABEL)
 
 
+# Partitions a forest is fitted on; part of the model's definition, like its seed. Raise it for archives whose
+# partitions would not fit into an executor's memory.
+FIT_PARTITIONS = 32
+
+
 class TrainingDataError(ValueError):
     """The training set is empty or holds a single label value."""
 
@@ -65,15 +70,22 @@ def hash_side(txn_id, train_percent: int = 70) -> F.Column:
     return F.when(txn_id.isNotNull() & ((mixed % 100) < train_percent), F.lit("train")).otherwise(F.lit("test"))
 
 
-def random_split(rows: DataFrame, train_fraction: float = 0.7, seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    """Seeded random split, neither stratified nor ordered by time."""
-    train, test = rows.randomSplit([train_fraction, 1.0 - train_fraction], seed)
-    return train, test
+def label_random_split(rows: DataFrame, train_fraction: float = 0.7, seed: int = 42) -> DataFrame:
+    """Seeded random split, neither stratified nor ordered by time, as a column ``side``.
 
+    A row's side follows from its values, the seed and its number among equal rows, so the split is the same
+    however the rows are stored or partitioned.
+    """
+    values = F.xxhash64(*rows.columns)
+    copy = F.row_number().over(Window.partitionBy(values).orderBy(values))
+    draw = F.pmod(F.xxhash64(*rows.columns, copy, F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
+    return rows.withColumn("side", F.when(draw < train_fraction, "train").otherwise("test"))
 
-def label_random_split(rows: DataFrame, train_fraction: float = 0.7, seed: int = 42) -> DataFrame:
-    train, test = random_split(rows, train_fraction, seed)
-    return train.withColumn("side", F.lit("train")).unionByName(test.withColumn("side", F.lit("test")))
+
+def random_split(rows: DataFrame, train_fraction: float = 0.7, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """The two sides of ``label_random_split``."""
+    sides = label_random_split(rows, train_fraction, seed)
+    return tuple(sides.where(F.col("side") == side).drop("side") for side in ("train", "test"))
 
 
 def assembler(features=MODEL_FEATURES, output: str = "features") -> VectorAssembler:
@@ -97,7 +109,11 @@ def forest_pipeline(params: ForestParams = DEFAULT_FOREST) -> Pipeline:
 
 
 def fit_forest(train: DataFrame, params: ForestParams = DEFAULT_FOREST) -> PipelineModel:
-    return forest_pipeline(params).fit(spread(train))
+    """Fit on a fixed number of partitions with sorted rows: the forest draws its samples per partition, so
+    equal rows then give equal forests whatever the input's files and the cluster's cores."""
+    columns = [*MODEL_FEATURES, MODEL_LABEL]
+    placed = train.select(*columns).repartition(FIT_PARTITIONS, *columns).sortWithinPartitions(*columns)
+    return forest_pipeline(params).fit(placed)
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -174,7 +190,9 @@ class ModelRegistry:
     def runs(self) -> DataFrame:
         try:
             return self.spark.read.schema(RUN_SCHEMA).parquet(self._runs_path())
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], RUN_SCHEMA)
 
     def next_version(self, name: str) -> int:
@@ -215,7 +233,7 @@ _LOADED: dict[str, PipelineModel] = {}
 def train_and_publish(archive: DataFrame, registry: ModelRegistry, name: str,
                       params: ForestParams = DEFAULT_FOREST) -> dict:
     """The nightly job: training rows, random split, fit, PR-AUC on the holdout, publish, record."""
-    rows = spread(training_rows(archive)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = training_rows(archive).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         require_two_classes(label_counts(rows).collect())
         train, test = random_split(rows, params.train_fraction, params.split_seed)

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from fraudflow.operators import ingest as ing
 from fraudflow.operators.velocity import window_counts
 from fraudflow.session import prepare
-from fraudflow.sources.tables import PAYMENT_FEED, read_table, spread
+from fraudflow.sources.tables import PAYMENT_FEED, read_table
 
 
 def feed(spark: SparkSession, root: str) -> DataFrame:
-    """The raw feed; parsing is CPU-bound, so a feed stored in few row groups is spread over all cores."""
-    return spread(read_table(prepare(spark), root, PAYMENT_FEED))
+    """The raw feed."""
+    return read_table(prepare(spark), root, PAYMENT_FEED)
 
 
 def routed_feed(spark: SparkSession, root: str, keep=("msg_id",), with_text: bool = True) -> DataFrame:

@@ -1,8 +1,8 @@
 """Replay a stored table as a stream: land it in a folder as files that arrive in order.
 
 File streams pick up files in modification order, so writing the table in ``parts`` consecutive
-chunks of ``order_col`` (one write per chunk) makes a stream over the folder read it in that order,
-a few files per micro-batch when ``maxFilesPerTrigger`` is set. Used to backfill streaming jobs from
+chunks of ``order_col`` (one parallel write per chunk) makes a stream over the folder read the chunks in
+that order, a few files per micro-batch when ``maxFilesPerTrigger`` is set. Used to backfill streaming jobs from
 history and to exercise restarts.
 """
 
@@ -18,7 +18,7 @@ def chunk_bounds(df: DataFrame, order_col: str, parts: int) -> list:
     inner = df.approxQuantile(order_col, probs, 0.001) if probs else []
     lo, hi = df.agg(F.min(order_col), F.max(order_col)).first()
     bounds = sorted({lo, *inner, hi})
-    return bounds
+    return bounds if len(bounds) > 1 else bounds * 2
 
 
 def land_in_order(df: DataFrame, folder: str, order_col: str, parts: int = 4,
@@ -34,5 +34,5 @@ def land_in_order(df: DataFrame, folder: str, order_col: str, parts: int = 4,
     for i in range(first_part, last + 1):
         upper = col <= bounds[i + 1] if i == count - 1 else col < bounds[i + 1]
         chunk = df.filter((col >= bounds[i]) & upper) if i else df.filter(upper)
-        chunk.coalesce(1).write.mode("append").parquet(folder)
+        chunk.write.mode("append").parquet(folder)
     return bounds

@@ -68,34 +68,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input that arrives in fewer partitions than the session has cores.
-
-    A small table stored as one Parquet row group is scanned by a single task; when each row then
-    costs real CPU (JSON parsing, model fitting) a round-robin repartition lets every core work. An
-    input that already has enough partitions - any large table - is returned untouched, so this never
-    adds a shuffle at scale.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (a remote client) keep the input as it is.
-        return df
-    return df.repartition(cores) if partitions < cores else df
-
-
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` under ``root`` as a file stream with its fixed schema.
 
-    A file stream needs a folder, so the table's own folder is watched with a filter on its name;
-    files landing later under that name are picked up in modification order.
+    The table may be one file or a folder of part files. A file stream takes folders and patterns, so the name
+    is given as a pattern that only this table matches; files landing later are picked up in modification order.
     """
-    reader = (spark.readStream.schema(STREAM_SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+    reader = spark.readStream.schema(STREAM_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parque[t]")
 
 
 def stream_folder(spark: SparkSession, folder: str, schema: T.StructType,

@@ -18,20 +18,32 @@ def with_trigger(writer: DataStreamWriter, interval: str | None, available_now:
 
 def await_any_then_stop(spark: SparkSession, queries: list[StreamingQuery]) -> None:
     """Block until one query stops or fails, then stop the rest; a failure is re-raised."""
-    spark.streams.awaitAnyTermination()
+    try:
+        spark.streams.awaitAnyTermination()
+    finally:
+        stop_all(queries)
+    raise_failure(queries)
+
+
+def await_all(queries: list[StreamingQuery]) -> None:
+    """Wait for every query to finish (``availableNow`` runs). The first failure stops the rest and is re-raised."""
+    try:
+        while any(query.isActive for query in queries):
+            raise_failure(queries)
+            for query in queries:
+                query.awaitTermination(1)
+    finally:
+        stop_all(queries)
+    raise_failure(queries)
+
+
+def stop_all(queries: list[StreamingQuery]) -> None:
     for query in queries:
         if query.isActive:
             query.stop()
-    for query in queries:
-        error = query.exception()
-        if error is not None:
-            raise error
 
 
-def await_all(queries: list[StreamingQuery]) -> None:
-    """Wait for every query to finish (``availableNow`` runs), re-raising the first failure."""
-    for query in queries:
-        query.awaitTermination()
+def raise_failure(queries: list[StreamingQuery]) -> None:
     for query in queries:
         error = query.exception()
         if error is not None:

@@ -40,47 +40,46 @@ def child_folders(spark: SparkSession, folder: str) -> list[str]:
 
 
 class BatchTable:
-    """Append-only table written by micro-batches: ``<path>/batch_id=<n>/attempt=<id>``.
+    """Append-only table written by micro-batches: ``<path>/batch_id=<n>/attempt=<query>.<id>``.
 
-    Each write goes to a fresh attempt folder and nothing is ever deleted. A batch counts once its
-    first attempt has committed; a batch id replayed after a failure finds that commit and writes
-    nothing, and attempts that never committed are ignored by readers.
+    Each write goes to a fresh attempt folder and nothing is ever deleted. A batch is known by its number and
+    the streaming query that wrote it; the query's id lives in its checkpoint. So a batch replayed after a
+    failure finds its commit and writes nothing, while a query with a new checkpoint, whose numbers start at 0
+    again, adds its rows beside those already there. Attempts that never committed are ignored by readers.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
-        self._committed: dict[int, str] = {}
-
-    def _attempts(self, batch_id: int) -> list[str]:
-        folder = f"{self.path}/batch_id={batch_id}"
-        return sorted(f"{folder}/{name}" for name in child_folders(self.spark, folder)
-                      if name.startswith("attempt=") and committed(self.spark, f"{folder}/{name}"))
-
-    def batch_folder(self, batch_id: int) -> str | None:
-        """The committed folder of a batch, or None when it has not committed. A committed batch
-        never changes, so its folder is remembered instead of being looked up again."""
-        if batch_id not in self._committed:
-            attempts = self._attempts(batch_id)
-            if not attempts:
-                return None
-            self._committed[batch_id] = attempts[0]
-        return self._committed[batch_id]
+        self._committed: dict[int, dict[str, str]] = {}
+
+    def _writer(self) -> str:
+        """The id of the streaming query whose micro-batch is being written; ``batch`` outside of streams."""
+        return self.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
+
+    def batch_folders(self, batch_id: int, writer: str | None = None) -> dict[str, str]:
+        """The committed folder of a batch per query. It never changes, so a ``writer`` already known is not
+        looked up again."""
+        known = self._committed.setdefault(batch_id, {})
+        if writer is None or writer not in known:
+            folder = f"{self.path}/batch_id={batch_id}"
+            for name in sorted(child_folders(self.spark, folder)):
+                query = name.removeprefix("attempt=").rpartition(".")[0]
+                if name.startswith("attempt=") and query not in known and committed(self.spark, f"{folder}/{name}"):
+                    known[query] = f"{folder}/{name}"
+        return known
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> bool:
-        """Write one batch unless it already committed; returns whether it wrote."""
-        if self.batch_folder(batch_id) is not None:
+        """Write one batch unless this query already committed it; returns whether it wrote."""
+        writer = self._writer()
+        if writer in self.batch_folders(batch_id, writer):
             return False
-        rows.write.mode("errorifexists").parquet(f"{self.path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+        rows.write.mode("errorifexists").parquet(
+            f"{self.path}/batch_id={batch_id}/attempt={writer}.{uuid.uuid4().hex}")
         return True
 
     def committed_folders(self) -> list[str]:
-        found = []
-        for name in child_folders(self.spark, self.path):
-            if name.startswith("batch_id="):
-                folder = self.batch_folder(int(name.split("=", 1)[1]))
-                if folder is not None:
-                    found.append(folder)
-        return found
+        return [folder for name in child_folders(self.spark, self.path) if name.startswith("batch_id=")
+                for folder in self.batch_folders(int(name.split("=", 1)[1])).values()]
 
     def read(self, keep_batch_id: bool = False) -> DataFrame:
         folders = self.committed_folders()

@@ -1,3 +1,4 @@
+import json
 import math
 from collections import Counter
 
@@ -10,29 +11,30 @@ from fraudflow.operators import ingest as ing
 from fraudflow.plans import ingest as plans
 
 # Payloads made up for the test: one good payment and variants of it (edge cases of the parser).
-GOOD = '{"amount":100.0,"txn_hour":14,"origin_score":90,"key_type":1,"event_time":"2026-05-12T10:00:00Z"}'
+GOOD = '{"amount":37.25,"txn_hour":6,"origin_score":51,"key_type":4,"event_time":"2026-03-09T06:12:40Z"}'
 CASES = [
-    (GOOD, dict(amount=100.0, key_type=1, bad=False)),
-    ('{"amount":100,"key_type":1,"event_time":"2026-05-12T10:00:00Z"}', dict(amount=100.0, bad=False)),
-    ('{"amount":NaN,"key_type":1,"event_time":"2026-05-12T10:00:00Z"}', dict(amount="nan", bad=False)),
-    ('{"amount":"NaN","key_type":1,"event_time":"2026-05-12T10:00:00Z"}', dict(amount=None, bad=True)),
-    ('{"amount":"1.5","key_type":1,"event_time":"2026-05-12T10:00:00Z"}', dict(amount=None, bad=True)),
-    ('{"amount":1.5,"key_type":"1","event_time":"2026-05-12T10:00:00Z"}', dict(key_type=None, bad=True)),
-    ('{"amount":1.5,"key_type":1.0,"event_time":"2026-05-12T10:00:00Z"}', dict(key_type=None, bad=True)),
-    ('{"amount":1.5,"key_type":3000000000,"event_time":"2026-05-12T10:00:00Z"}', dict(key_type=None, bad=True)),
-    ('{"Amount":1.5,"key_type":1,"event_time":"2026-05-12T10:00:00Z"}', dict(amount=None, bad=True)),
+    (GOOD, dict(amount=37.25, key_type=4, bad=False)),
+    ('{"amount":250,"key_type":1,"event_time":"2026-03-09T10:00:00Z"}', dict(amount=250.0, bad=False)),
+    ('{"amount":NaN,"key_type":1,"event_time":"2026-03-09T10:00:00Z"}', dict(amount="nan", bad=False)),
+    ('{"amount":"NaN","key_type":1,"event_time":"2026-03-09T10:00:00Z"}', dict(amount=None, bad=True)),
+    ('{"amount":"1.5","key_type":1,"event_time":"2026-03-09T10:00:00Z"}', dict(amount=None, bad=True)),
+    ('{"amount":1.5,"key_type":"1","event_time":"2026-03-09T10:00:00Z"}', dict(key_type=None, bad=True)),
+    ('{"amount":1.5,"key_type":1.0,"event_time":"2026-03-09T10:00:00Z"}', dict(key_type=None, bad=True)),
+    ('{"amount":1.5,"key_type":3000000000,"event_time":"2026-03-09T10:00:00Z"}', dict(key_type=None, bad=True)),
+    ('{"Amount":1.5,"key_type":1,"event_time":"2026-03-09T10:00:00Z"}', dict(amount=None, bad=True)),
     ('{"amount":1.5,"key_type":1,"event_time":"2026-02-30T10:00:00Z"}', dict(event_time=None, bad=True)),
-    ('{"amount":1.5,"key_type":1,"event_time":"2026-05-12 10:00:00"}', dict(event_time=None, bad=True)),
+    ('{"amount":1.5,"key_type":1,"event_time":"2026-03-09 10:00:00"}', dict(event_time=None, bad=True)),
+    ('{"amount":1.5,"key_type":1,"event_time":"2026-03-09T10:00:00\\n"}', dict(event_time=None, bad=True)),
     ('{"amount":1.5,"key_type":1,"event_time":1700000000}', dict(event_time=None, bad=True)),
-    ('{"amount":1.5,"key_type":1,"event_time":"2026-05-12T07:00:00.5-03:00"}',
-     dict(event_time="2026-05-12 10:00:00.500000", bad=False)),
-    ('{"amount":1.5,"key_type":1,"event_time":"2026-05-12T10:00:00"}', dict(event_time="2026-05-12 10:00:00.000000", bad=False)),
-    ('{"amount":1.5,"key_type":1,"event_time":"2026-05-12T10:00:00Z"} trailing junk', dict(bad=False)),
-    ('{"amount":1.5,"key_type":1,"event_time":"2026-05-12T10:00:00Z","extra":[1,{"x":2}]}', dict(bad=False)),
-    ('{"amount":1.5,"key_type":1,"dest_key":123,"event_time":"2026-05-12T10:00:00Z"}', dict(dest_key=None, bad=False)),
-    ('{"amount":1.5,"key_type":1,"dest_key":" A@B.com ","event_time":"2026-05-12T10:00:00Z"}',
+    ('{"amount":1.5,"key_type":1,"event_time":"2026-03-09T07:00:00.5-03:00"}',
+     dict(event_time="2026-03-09 10:00:00.500000", bad=False)),
+    ('{"amount":1.5,"key_type":1,"event_time":"2026-03-09T10:00:00"}', dict(event_time="2026-03-09 10:00:00.000000", bad=False)),
+    ('{"amount":1.5,"key_type":1,"event_time":"2026-03-09T10:00:00Z"} trailing junk', dict(bad=False)),
+    ('{"amount":1.5,"key_type":1,"event_time":"2026-03-09T10:00:00Z","extra":[1,{"x":2}]}', dict(bad=False)),
+    ('{"amount":1.5,"key_type":1,"dest_key":123,"event_time":"2026-03-09T10:00:00Z"}', dict(dest_key=None, bad=False)),
+    ('{"amount":1.5,"key_type":1,"dest_key":" A@B.com ","event_time":"2026-03-09T10:00:00Z"}',
      dict(dest_key=" A@B.com ", bad=False)),
-    ('{"amount":1.5,"key_type":1,"event_time":"2026-05-12T10:', dict(amount=None, bad=True)),
+    ('{"amount":1.5,"key_type":1,"event_time":"2026-03-09T10:', dict(amount=None, bad=True)),
     ('[' + GOOD + ']', dict(amount=None, bad=True)),
     ("{}", dict(bad=True)),
     ("null", dict(bad=True)),
@@ -62,19 +64,16 @@ def test_parser_edge_cases(spark):
                 assert got == value, (text, name, got)
 
 
-def test_routing_of_missing_required_fields(spark):
-    # A good payment, one without amount and one without key type (made up for the test).
-    payloads = [
-        '{"amount":100.0,"txn_hour":14,"origin_score":90,"key_type":1,"event_time":"2026-05-12T10:00:00Z"}',
-        '{"amount":null,"txn_hour":14,"origin_score":90,"key_type":1,"event_time":"2026-05-12T10:00:00Z"}',
-        '{"amount":100.0,"txn_hour":14,"origin_score":90,"key_type":null,"event_time":"2026-05-12T10:00:00Z"}',
-    ]
+def test_each_missing_required_field_is_named(spark):
+    # A payment made up for the test, sent once whole but for its memo and once without each required field.
+    payment = {"amount": 18.4, "key_type": 5, "event_time": "2026-03-04T21:30:05Z", "memo": "rent"}
+    payloads = [json.dumps({name: value for name, value in payment.items() if name != lost})
+                for lost in ("memo", "event_time", "key_type", "amount")]
     raw = spark.createDataFrame([(i, bytearray(p.encode())) for i, p in enumerate(payloads)], "msg_id long, value binary")
     flagged = ing.route_feed(raw)
-    assert ing.valid_payments(flagged).count() == 1
-    bad = ing.dead_letters(flagged).orderBy("msg_id").collect()
-    assert [r.value for r in bad] == payloads[1:]
-    assert [r.missing_fields for r in flagged.orderBy("msg_id").collect()] == ["", "amount", "key_type"]
+    assert [r.msg_id for r in ing.valid_payments(flagged).collect()] == [0]
+    assert [r.value for r in ing.dead_letters(flagged).orderBy("msg_id").collect()] == payloads[1:]
+    assert [r.missing_fields for r in flagged.orderBy("msg_id").collect()] == ["", "event_time", "key_type", "amount"]
 
 
 @pytest.mark.parametrize("scale", ["sf001", "odd"])

@@ -16,7 +16,7 @@ from fraudflow.plans import serving
 
 # Request bodies made up for the test, with the expected reading.
 BODIES = [
-    ('{"amount": 100.0, "txn_hour": 14, "origin_score": 90, "key_type": 1}', ""),
+    ('{"amount": 61.9, "txn_hour": 22, "origin_score": 35, "key_type": 2}', ""),
     ('{"amount": " 12.5 ", "txn_hour": "7", "origin_score": 64.0, "key_type": 3}', ""),
     ('{"amount": -5, "txn_hour": 99, "origin_score": 0, "key_type": 9, "extra": true}', ""),
     ('{"amount": NaN, "txn_hour": 1, "origin_score": 1, "key_type": 1}', "amount"),
@@ -125,17 +125,19 @@ def test_lookup_expiry_ties_and_unreadable(spark):
                    6: ("unreadable", 0), 7: ("expired", 0), 8: ("missing", 0)}
 
 
-def test_cached_count_above_threshold_blocks(spark):
-    # The model says 0 and the cache holds "15": the payment is blocked for velocity.
-    writes = spark.createDataFrame([("feature_store:tipo_chave:1:qtd_5min", "15", "2026-05-12 10:00:00", 360)],
+def test_only_a_cached_count_above_ten_blocks(spark):
+    # Two key types made up for the test, one at the limit and one just above it; the model finds no fraud.
+    writes = spark.createDataFrame([(f"feature_store:tipo_chave:{key}:qtd_5min", count, "2026-03-05 08:30:00", 360)
+                                    for key, count in ((2, "10"), (3, "11"))],
                                    "feature_key string, value string, written_at string, ttl_seconds int") \
         .withColumn("written_at", F.col("written_at").cast("timestamp"))
-    request = spark.createDataFrame(
-        [(1, '{"amount": 100.0, "txn_hour": 14, "origin_score": 90, "key_type": 1}', "2026-05-12 10:01:00")],
-        "request_id long, body string, received_at string").withColumn("received_at", F.col("received_at").cast("timestamp"))
-    looked = C.lookup_counts(R.validate_requests(request), C.parse_cache_writes(writes))
-    row = D.apply_velocity_rule(looked.withColumn("prediction", F.lit(0))).first()
-    assert (row.fraud_alert, row.action, row.reason, row.recent_count) == (True, "BLOCKED", "high_recent_frequency", 15)
+    requests = spark.createDataFrame(
+        [(key, json.dumps({"amount": 7.5 * key, "txn_hour": 8, "origin_score": 20, "key_type": key}), "2026-03-05 08:32:10")
+         for key in (2, 3)], "request_id long, body string, received_at string") \
+        .withColumn("received_at", F.col("received_at").cast("timestamp"))
+    looked = C.lookup_counts(R.validate_requests(requests), C.parse_cache_writes(writes))
+    rows = D.apply_velocity_rule(looked.withColumn("prediction", F.lit(0))).orderBy("request_id").collect()
+    assert [(r.recent_count, r.action) for r in rows] == [(10, "APPROVED"), (11, "BLOCKED")]
 
 
 def test_velocity_rule_boundaries(spark):
