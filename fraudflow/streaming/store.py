@@ -68,13 +68,17 @@ class BatchTable:
                     known[query] = f"{folder}/{name}"
         return known
 
+    def batch_folder(self, batch_id: int) -> str | None:
+        """The committed folder of a batch of the query that asks, or None."""
+        writer = self._writer()
+        return self.batch_folders(batch_id, writer).get(writer)
+
     def write_batch(self, rows: DataFrame, batch_id: int) -> bool:
         """Write one batch unless this query already committed it; returns whether it wrote."""
-        writer = self._writer()
-        if writer in self.batch_folders(batch_id, writer):
+        if self.batch_folder(batch_id) is not None:
             return False
         rows.write.mode("errorifexists").parquet(
-            f"{self.path}/batch_id={batch_id}/attempt={writer}.{uuid.uuid4().hex}")
+            f"{self.path}/batch_id={batch_id}/attempt={self._writer()}.{uuid.uuid4().hex}")
         return True
 
     def committed_folders(self) -> list[str]:
