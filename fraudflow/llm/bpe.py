@@ -28,7 +28,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 SPACE = r"\t-\r \x85\xa0  -     　"
 SPLIT = PATTERN.replace(r"[^\s", f"[^{SPACE}").replace(r"\s", f"[{SPACE}]").replace(r"(?!\S)", f"(?![^{SPACE}])")
 
-# Encoded pieces a task remembers: the newest this many, and as many that were met before them.
+# Encoded pieces a worker remembers from task to task: the newest this many, and as many that were met before them.
 REMEMBERED = 250_000
 # Bytes of new pieces in one recursive query, whose rounds are all held in memory.
 BATCH_ROWS = 300_000
@@ -59,7 +59,9 @@ WITH RECURSIVE step(i, w, t, nt, n, p, k, r) AS MATERIALIZED (
 SELECT s.w, s.t FROM step s JOIN (SELECT w, max(r) AS r FROM step GROUP BY w) e ON s.w = e.w AND s.r = e.r
 ORDER BY s.i
 """
-DECODE = "SELECT d, string_agg(s, '' ORDER BY i) AS s FROM ids JOIN tokens USING (t) GROUP BY d"
+# One thread runs the query, so the rows reach the aggregation in the order of the subquery. Sorting all of them
+# at once takes a quarter of the time that string_agg(s, '' ORDER BY i) needs to sort text by text.
+DECODE = "SELECT d, string_agg(s, '') AS s FROM (SELECT d, s FROM ids JOIN tokens USING (t) ORDER BY i) GROUP BY d"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -68,13 +70,37 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-class Codec:
-    """Encodes and decodes with one vocabulary; lives as long as a task."""
+class Pieces:
+    """Encoded pieces of one vocabulary, which the tasks of a worker share."""
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
+    def __init__(self, vocabulary: str):
+        self.vocabulary = vocabulary
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+
+    def renew(self) -> None:
+        """Once enough pieces are known, forget those not met since the last time."""
+        if len(self.known) > REMEMBERED:
+            self.known, self.older = {}, self.known
+
+
+_pieces = Pieces("")
+
+
+def shared_pieces(vocabulary: str) -> Pieces:
+    """The worker's encoded pieces; those of another vocabulary are given up."""
+    global _pieces
+    if _pieces.vocabulary != vocabulary:
+        _pieces = Pieces(vocabulary)
+    return _pieces
+
+
+class Codec:
+    """Encodes and decodes with one vocabulary; the engine and its tables live as long as a task."""
+
+    def __init__(self, ranks: dict[bytes, int], pieces: Pieces):
+        self.ranks = ranks
+        self.pieces = pieces
         self.split = regex.compile(SPLIT)
         self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         pairs = [(ranks[token[:k]], ranks[token[k:]], rank) for token, rank in ranks.items()
@@ -98,7 +124,7 @@ class Codec:
             if rank is None:
                 todo.append(piece)
             else:
-                self.known[piece] = rank.to_bytes(4, "little")
+                self.pieces.known[piece] = rank.to_bytes(4, "little")
         sizes = np.array([len(piece.encode()) for piece in todo], np.int64)
         groups = np.cumsum(sizes) // BATCH_ROWS
         for group in np.unique(groups):
@@ -110,18 +136,18 @@ class Codec:
             ids = made["t"].to_numpy().astype("<u4").tobytes()
             ends = (np.searchsorted(made["w"].to_numpy(), np.arange(high - low + 1)) * 4).tolist()
             for piece, start, end in zip(todo[low:high], ends, ends[1:]):
-                self.known[piece] = ids[start:end]
+                self.pieces.known[piece] = ids[start:end]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's token ids as little-endian unsigned 32-bit integers."""
-        pieces = [self.split.findall(text) for text in texts]
-        if len(self.known) > REMEMBERED:
-            self.known, self.older = {}, self.known
-        new = set().union(*pieces) - self.known.keys()
-        met = new & self.older.keys()
-        self.known.update((piece, self.older[piece]) for piece in met)
+        split = [self.split.findall(text) for text in texts]
+        self.pieces.renew()
+        known, older = self.pieces.known, self.pieces.older
+        new = set().union(*split) - known.keys()
+        met = new & older.keys()
+        known.update((piece, older[piece]) for piece in met)
         self._learn(sorted(new - met))
-        return [b"".join(map(self.known.__getitem__, own)) for own in pieces]
+        return [b"".join(map(known.__getitem__, own)) for own in split]
 
     def decode(self, ids: list[bytes]) -> list[bytes]:
         """The bytes that each list of ids (as ``encode`` gives them) stands for."""
@@ -148,7 +174,7 @@ def encode_texts(docs: DataFrame, keep: list[str], vocabulary: str, text: str =
     schema = source.drop("_text").schema.add("token_ids", "binary").add("decoded", "binary")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(ranks.value)
+        codec = Codec(ranks.value, shared_pieces(vocabulary))
         for rows, _ in chunks(batches, "_text", 4 << 20):
             ids = codec.encode(pc.fill_null(rows.column("_text"), "").to_pylist())
             yield pa.RecordBatch.from_arrays([*rows.columns[:-1], pa.array(ids, pa.binary()), pa.array(codec.decode(ids), pa.binary())],
