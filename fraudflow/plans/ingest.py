@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fraudflow.operators import ingest as ing
 from fraudflow.operators.velocity import window_counts
-from fraudflow.session import prepare
+from fraudflow.session import prepare, work_path
 from fraudflow.sources.tables import PAYMENT_FEED, read_table
 
 
@@ -35,8 +35,11 @@ def flag_invalid_payments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dead_letter_payments(spark: SparkSession, root: str) -> DataFrame:
-    """Original text of every message that fails ingest validation."""
-    return ing.dead_letters(routed_feed(spark, root))
+    """Write the original text of every message that fails ingest validation to a dead-letter folder; returns
+    what was written."""
+    out = work_path(spark, "dead_letter_payments")
+    ing.dead_letters(routed_feed(spark, root)).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def valid_payments(spark: SparkSession, root: str) -> DataFrame:

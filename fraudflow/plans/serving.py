@@ -9,7 +9,7 @@ from fraudflow.config import DEFAULT_PROFILE
 from fraudflow.operators import cache as C
 from fraudflow.operators import decisions as D
 from fraudflow.operators import requests as R
-from fraudflow.session import prepare
+from fraudflow.session import prepare, work_path
 from fraudflow.sources.tables import CACHE_WRITES, DECISION_LOG, SCORE_REQUESTS, read_table
 
 # Instant at which the cache content is inspected by ``unexpired_features_as_of``.
@@ -31,9 +31,11 @@ def rejected_request_fields(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encode_scored_events(spark: SparkSession, root: str) -> DataFrame:
-    """The payment message published back to the feed for each accepted request."""
+    """Publish a payment message for each accepted request to a feed folder; returns what was written."""
     accepted = R.accepted_requests(validated_requests(spark, root))
-    return R.encode_scored_events(accepted).select("request_id", "value")
+    out = work_path(spark, "published_events")
+    R.encode_scored_events(accepted).select("request_id", "value").write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def cache_writes(spark: SparkSession, root: str) -> DataFrame:
