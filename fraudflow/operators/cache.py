@@ -48,16 +48,28 @@ def values_as_of(parsed: DataFrame, as_of, key: str = "feature_key") -> DataFram
             .filter(instant < F.col("expires_at")))
 
 
+def writes_in_reach(parsed_writes: DataFrame, since: int | None) -> DataFrame:
+    """The writes that decide which count a lookup at ``since`` (microseconds) or later is served.
+
+    They start at the oldest write that has not expired by then. Every later one stays, expired or not,
+    because it replaced the value before it. Without ``since`` there is no lookup, so no write is needed.
+    """
+    if since is None:
+        return parsed_writes.filter(F.lit(False))
+    unexpired = parsed_writes.filter(F.col("expires_at") > F.timestamp_micros(F.lit(since)))
+    oldest = unexpired.agg(F.min(micros(F.col("written_at")))).first()[0]
+    return parsed_writes.filter(F.col("written_at") >= F.timestamp_micros(F.lit(oldest).cast("long")))
+
+
 def lookup_counts(requests: DataFrame, parsed_writes: DataFrame, key: str = "key_type",
-                  as_of_col: str = "received_at", bucket_seconds: int = 30) -> DataFrame:
-    """Point-in-time cache lookup for each request: ``recent_count`` and ``lookup_status``.
+                  as_of_col: str = "received_at", bucket_seconds: int = 30, with_status: bool = True) -> DataFrame:
+    """Point-in-time cache lookup for each request: ``recent_count`` and, if asked for, ``lookup_status``.
 
     Only five-minute count keys take part. Each write serves its key from written_at until the next
-    write or its expiry, whichever comes first; these serving intervals never overlap within a key. The
-    intervals followed by a later write are cut into ``bucket_seconds`` buckets and equi-joined with
-    the requests on (key, bucket), so the join is spread over time rather than over the handful of key
-    types. A key's last write is open-ended and is joined per key instead, which keeps the expansion
-    bounded by writes plus keys x time span / bucket, whatever the TTLs say.
+    write or its expiry, whichever comes first; these serving intervals never overlap within a key. They
+    are cut into ``bucket_seconds`` buckets and equi-joined with the requests on (key, bucket), so the join
+    is spread over time rather than over the handful of key types. Only the status needs a join on the key
+    alone: a key's first write tells a missing value from an expired one.
     """
     step = bucket_seconds * MICROS
     writes = parsed_writes.filter(F.col("key_type").isNotNull()).withColumnRenamed("key_type", key)
@@ -65,46 +77,33 @@ def lookup_counts(requests: DataFrame, parsed_writes: DataFrame, key: str = "key
                              .agg(_newest_write(["written_at", "txn_count", "readable", "expires_at"]).alias("w"))
                              .select(key, "w.*"))
     by_key = Window.partitionBy(key).orderBy("written_at")
-    with_next = one_per_instant.withColumn("next_at", F.lead("written_at").over(by_key))
-
-    closed = (with_next.filter(F.col("next_at").isNotNull())
-                       .withColumn("serve_end", F.least("next_at", "expires_at"))
-                       .filter(F.col("serve_end") > F.col("written_at")))
+    # least() passes over the null that follows a key's last write.
+    serving = (one_per_instant.withColumn("next_at", F.lead("written_at").over(by_key))
+                              .withColumn("serve_end", F.least("next_at", "expires_at"))
+                              .filter(F.col("serve_end") > F.col("written_at")))
     buckets = F.sequence(floor_div(micros(F.col("written_at")), step),
                          floor_div(micros(F.col("serve_end")) - F.lit(1), step))
-    intervals = closed.select(F.col(key).alias("_k"), F.explode(buckets).alias("_bucket"),
-                              F.col("written_at").alias("_from"), F.col("serve_end").alias("_until"),
-                              F.col("txn_count").alias("_count"), F.col("readable").alias("_readable"))
-
-    summary = (one_per_instant.groupBy(key)
-                              .agg(F.min("written_at").alias("_first_at"),
-                                   F.max_by(F.struct("written_at", "txn_count", "readable", "expires_at"),
-                                            F.col("written_at")).alias("_last")))
+    intervals = serving.select(F.col(key).alias("_k"), F.explode(buckets).alias("_bucket"),
+                               F.col("written_at").alias("_from"), F.col("serve_end").alias("_until"),
+                               F.col("txn_count").alias("_count"), F.col("readable").alias("_readable"))
 
     as_of = F.col(as_of_col)
     req = requests.withColumn("_bucket", floor_div(micros(as_of), step))
-    matched = req.join(
+    looked_up = req.join(
         intervals,
         (req[key] == intervals["_k"]) & (req["_bucket"] == intervals["_bucket"])
         & (intervals["_from"] <= as_of) & (as_of < intervals["_until"]),
         "left",
     ).drop(intervals["_bucket"]).drop("_k")
-    with_summary = matched.join(summary, key, "left")
-
-    last = F.col("_last")
-    after_last = as_of >= last["written_at"]
-    status = (F.when(F.col("_first_at").isNull() | (as_of < F.col("_first_at")), F.lit(MISSING))
-               .when(after_last & (as_of < last["expires_at"]),
-                     F.when(last["readable"], F.lit(SERVED)).otherwise(F.lit(UNREADABLE)))
-               .when(after_last, F.lit(EXPIRED))
-               .when(F.col("_from").isNotNull(),
-                     F.when(F.col("_readable"), F.lit(SERVED)).otherwise(F.lit(UNREADABLE)))
-               .otherwise(F.lit(EXPIRED)))
-    count = F.when(after_last, last["txn_count"]).otherwise(F.col("_count"))
-    recent = F.when(F.col("lookup_status") == SERVED, count).otherwise(F.lit(0)).cast("long")
-    return (with_summary.withColumn("lookup_status", status)
-                        .withColumn("recent_count", recent)
-                        .drop("_bucket", "_from", "_until", "_count", "_readable", "_first_at", "_last"))
+    if with_status:
+        first_writes = one_per_instant.groupBy(key).agg(F.min("written_at").alias("_first_at"))
+        status = (F.when(F.col("_readable"), F.lit(SERVED))
+                   .when(F.col("_from").isNotNull(), F.lit(UNREADABLE))
+                   .when(as_of >= F.col("_first_at"), F.lit(EXPIRED))
+                   .otherwise(F.lit(MISSING)))
+        looked_up = looked_up.join(first_writes, key, "left").withColumn("lookup_status", status).drop("_first_at")
+    recent = F.when(F.col("_readable"), F.col("_count")).otherwise(F.lit(0)).cast("long")
+    return looked_up.withColumn("recent_count", recent).drop("_bucket", "_from", "_until", "_count", "_readable")
 
 
 def lookup_misses(looked_up: DataFrame, time_col: str = "received_at") -> DataFrame:

@@ -8,7 +8,9 @@ published as the next version of its name, with no quality gate; scoring loads t
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -159,6 +161,10 @@ def exact_pr_auc(scored: DataFrame, score_col: str, label_col: str = MODEL_LABEL
 
 
 RUN_SCHEMA = T.StructType([
+    T.StructField("run_id", T.StringType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("started_at", T.TimestampType()),
+    T.StructField("ended_at", T.TimestampType()),
     T.StructField("model_name", T.StringType()),
     T.StructField("version", T.LongType()),
     T.StructField("num_trees", T.IntegerType()),
@@ -207,6 +213,11 @@ class ModelRegistry:
     def publish(self, model: PipelineModel, run: dict) -> None:
         """Save the model as its version, then append its run row: a run row marks a complete model."""
         model.write().save(self.model_path(run["model_name"], run["version"]))
+        self.record(run | {"status": "FINISHED"})
+
+    def record(self, run: dict) -> None:
+        """Append a run that ends now to the run table."""
+        run = run | {"ended_at": datetime.now(timezone.utc)}
         self.spark.createDataFrame([run], RUN_SCHEMA).coalesce(1).write.mode("append").parquet(self._runs_path())
 
     def latest_version(self, name: str) -> int | None:
@@ -232,24 +243,24 @@ _LOADED: dict[str, PipelineModel] = {}
 
 def train_and_publish(archive: DataFrame, registry: ModelRegistry, name: str,
                       params: ForestParams = DEFAULT_FOREST) -> dict:
-    """The nightly job: training rows, random split, fit, PR-AUC on the holdout, publish, record."""
+    """The nightly job: training rows, random split, fit, PR-AUC on the holdout, publish, record.
+
+    A run that fails is recorded as such, without a version, before its error is raised.
+    """
+    run = {"run_id": uuid.uuid4().hex, "model_name": name, "started_at": datetime.now(timezone.utc),
+           "num_trees": params.num_trees, "max_depth": params.max_depth}
     rows = training_rows(archive).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         require_two_classes(label_counts(rows).collect())
         train, test = random_split(rows, params.train_fraction, params.split_seed)
         model = fit_forest(train, params)
-        pr_auc = evaluator_pr_auc(model, test)
-        run = {
-            "model_name": name,
-            "version": registry.next_version(name),
-            "num_trees": params.num_trees,
-            "max_depth": params.max_depth,
-            "train_rows": train.count(),
-            "test_rows": test.count(),
-            "pr_auc": float(pr_auc),
-        }
-        registry.publish(model, run)
-        return run
+        measured = {"train_rows": train.count(), "test_rows": test.count(),
+                    "pr_auc": float(evaluator_pr_auc(model, test)), "version": registry.next_version(name)}
+        registry.publish(model, run | measured)
+        return run | measured
+    except Exception:
+        registry.record(run | {"status": "FAILED"})
+        raise
     finally:
         rows.unpersist()
 

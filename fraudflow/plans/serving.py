@@ -54,14 +54,14 @@ def unexpired_features_as_of(spark: SparkSession, root: str) -> DataFrame:
         "feature_key", "key_type", "txn_count", "written_at", "expires_at")
 
 
-def looked_up_requests(spark: SparkSession, root: str) -> DataFrame:
+def looked_up_requests(spark: SparkSession, root: str, with_status: bool = True) -> DataFrame:
     accepted = R.accepted_requests(validated_requests(spark, root))
-    return C.lookup_counts(accepted, cache_writes(spark, root), "key_type", "received_at")
+    return C.lookup_counts(accepted, cache_writes(spark, root), with_status=with_status)
 
 
 def live_feature_lookup(spark: SparkSession, root: str) -> DataFrame:
     """The velocity count the cache served each accepted request at its arrival."""
-    return looked_up_requests(spark, root).select("request_id", "key_type", "recent_count")
+    return looked_up_requests(spark, root, with_status=False).select("request_id", "key_type", "recent_count")
 
 
 def feature_lookup_misses(spark: SparkSession, root: str) -> DataFrame:
@@ -72,7 +72,7 @@ def feature_lookup_misses(spark: SparkSession, root: str) -> DataFrame:
 
 def velocity_decisions(spark: SparkSession, root: str) -> DataFrame:
     """Decision records with the velocity override over a fixed stand-in for the model."""
-    looked = looked_up_requests(spark, root).withColumn("prediction", D.stand_in_prediction())
+    looked = looked_up_requests(spark, root, with_status=False).withColumn("prediction", D.stand_in_prediction())
     return D.apply_velocity_rule(looked, DEFAULT_PROFILE.threshold).select(
         "request_id", *R.REQUEST_FIELDS, "fraud_alert", "action", "recent_count", "reason")
 

@@ -146,5 +146,5 @@ def stream_score_requests(spark: SparkSession, root: str) -> DataFrame:
     paths = sj.ScoringPaths(work_path(spark, "scoring"))
     writes = parse_cache_writes(read_table(spark, root, CACHE_WRITES))
     requests = stream_table(spark, root, SCORE_REQUESTS)
-    await_all([sj.start_scoring(spark, requests, writes, model, paths, available_now=True)])
+    await_all([sj.start_scoring(spark, requests, lambda: writes, model, paths, available_now=True)])
     return BatchTable(spark, paths.decisions).read().select(*sj.DECISION_COLUMNS)

@@ -3,8 +3,6 @@ model-based decisions over requests and over replayed history."""
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from fraudflow.operators import requests as R
 from fraudflow.operators import velocity as vel
 from fraudflow.plans.ingest import valid_feed_payments
 from fraudflow.plans.serving import looked_up_requests, validated_requests
-from fraudflow.session import checkpoint_root, materialize, prepare, work_path
+from fraudflow.session import materialize, prepare, work_path
 from fraudflow.sources.tables import MODEL_RUNS, PAYMENT_ARCHIVE, read_table
 
 
@@ -75,28 +73,25 @@ def model_quality_regressions(spark: SparkSession, root: str) -> DataFrame:
     return M.quality_regressions(model_runs(spark, root))
 
 
+# Per data folder, the registry that the nightly job of this process wrote last.
+_registries: dict[str, str] = {}
+
+
 def nightly_fraud_training(spark: SparkSession, root: str) -> DataFrame:
     """Fit the forest on the whole archive, measure holdout PR-AUC, publish the next version."""
-    registry = M.ModelRegistry(spark, work_path(spark, "registry"), history=model_runs(spark, root))
+    path = work_path(spark, "registry")
+    registry = M.ModelRegistry(spark, path, history=model_runs(spark, root))
     run = M.train_and_publish(archive(spark, root), registry, MODEL_NAME, DEFAULT_FOREST)
-    return spark.createDataFrame([run], M.RUN_SCHEMA)
-
-
-_TRAINED: dict[str, str] = {}
+    _registries[root] = path
+    return spark.createDataFrame([run], M.RUN_SCHEMA).select(
+        "model_name", "version", "num_trees", "max_depth", "train_rows", "test_rows", "pr_auc")
 
 
 def trained_registry(spark: SparkSession, root: str) -> M.ModelRegistry:
-    """A registry holding a model trained by the nightly job on ``root``'s archive, trained once per
-    process and data folder."""
-    tag = hashlib.sha1(root.encode()).hexdigest()[:12]
-    path = _TRAINED.get(tag)
-    registry = M.ModelRegistry(spark, path, history=model_runs(spark, root)) if path else None
-    if registry is None or registry.latest_version(MODEL_NAME) is None:
-        path = f"{checkpoint_root(spark)}/fraudflow/registry-{tag}-{work_path(spark, 'r')[-12:]}"
-        registry = M.ModelRegistry(spark, path, history=model_runs(spark, root))
-        M.train_and_publish(archive(spark, root), registry, MODEL_NAME, DEFAULT_FOREST)
-        _TRAINED[tag] = path
-    return registry
+    """The registry with the model that the nightly job saved last; without one, the job runs first."""
+    if root not in _registries or M.ModelRegistry(spark, _registries[root]).latest_version(MODEL_NAME) is None:
+        nightly_fraud_training(spark, root)
+    return M.ModelRegistry(spark, _registries[root], history=model_runs(spark, root))
 
 
 def score_holdout(spark: SparkSession, root: str) -> DataFrame:
@@ -126,7 +121,7 @@ def score_payment_requests(spark: SparkSession, root: str) -> DataFrame:
     validated = validated_requests(spark, root)
     validated.filter(~F.col("accepted")).select("request_id", "received_at", "body", "failed") \
              .write.mode("errorifexists").parquet(f"{out}/rejected")
-    decided = decide_requests(model, looked_up_requests(spark, root))
+    decided = decide_requests(model, looked_up_requests(spark, root, with_status=False))
     decided.write.mode("errorifexists").parquet(f"{out}/decisions")
     decisions = spark.read.parquet(f"{out}/decisions")
     R.encode_scored_events(decisions).select("request_id", "value") \

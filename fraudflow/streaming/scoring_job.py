@@ -8,6 +8,7 @@ per-batch folders, so a batch replayed after a failure writes nothing twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -19,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fraudflow.config import DEFAULT_PROFILE, VelocityProfile
 from fraudflow.functions.time import MICROS, micros
 from fraudflow.operators import velocity as vel
-from fraudflow.operators.cache import lookup_counts
+from fraudflow.operators.cache import lookup_counts, writes_in_reach
 from fraudflow.operators.decisions import apply_velocity_rule
 from fraudflow.operators.ingest import valid_payments, route_feed
 from fraudflow.operators.model import score
@@ -50,11 +51,33 @@ class ScoringPaths:
         return f"{self.root}/_checkpoints/{query}"
 
 
-def start_scoring(spark: SparkSession, requests_stream: DataFrame, cache_writes: DataFrame,
+def feature_writes(snapshots: BatchTable) -> DataFrame:
+    """The feature snapshots that the ingest job has published so far, as parsed cache writes.
+
+    One publication can hold several windows of a key type; the newest window is the one served.
+    Before the first publication there are no writes.
+    """
+    try:
+        rows = snapshots.read()
+    except FileNotFoundError:
+        rows = snapshots.spark.createDataFrame([], "key_type int, window_start timestamp, txn_count long, "
+                                                   "published_at timestamp, expires_at timestamp")
+    return (rows.groupBy("key_type", F.col("published_at").alias("written_at"))
+                .agg(F.max_by(F.struct("txn_count", "expires_at"), "window_start").alias("w"))
+                .select("key_type", "written_at", "w.*", F.lit(True).alias("readable")))
+
+
+def start_scoring(spark: SparkSession, requests_stream: DataFrame, cache_writes: Callable[[], DataFrame],
                   model: PipelineModel | None, paths: ScoringPaths, *, threshold: int = DEFAULT_PROFILE.threshold,
-                  available_now: bool = False, interval: str | None = None) -> StreamingQuery:
-    """Start the scoring query. ``cache_writes`` is the parsed cache write log, read as it stands at
-    each micro-batch; the lookup clock is each request's ``received_at``."""
+                  available_now: bool = False, interval: str | None = None,
+                  publish: Callable[[DataFrame], None] | None = None) -> StreamingQuery:
+    """Start the scoring query.
+
+    ``cache_writes`` opens the parsed cache writes; it is called in each micro-batch, so writes made after
+    the start are seen. The lookup clock is each request's ``received_at``. ``publish`` sends a batch's
+    messages (``key``, ``value``) on, for example to a topic, besides the published folder; a batch repeated
+    after a failure is sent again.
+    """
     if model is None:
         raise FileNotFoundError("no model loaded: the scoring stream does not start without one")
     decisions = BatchTable(spark, paths.decisions)
@@ -66,11 +89,16 @@ def start_scoring(spark: SparkSession, requests_stream: DataFrame, cache_writes:
         try:
             rejected.write_batch(validated.filter(~F.col("accepted"))
                                           .select("request_id", "received_at", "body", "failed"), batch_id)
-            looked = lookup_counts(validated.filter(F.col("accepted")), cache_writes, "key_type", "received_at")
+            accepted = validated.filter(F.col("accepted"))
+            earliest = accepted.agg(F.min(micros(F.col("received_at")))).first()[0]
+            looked = lookup_counts(accepted, writes_in_reach(cache_writes(), earliest), with_status=False)
             decided = apply_velocity_rule(score(model, looked), threshold)
             decisions.write_batch(decided.select(*DECISION_COLUMNS, "received_at"), batch_id)
             written = spark.read.parquet(decisions.batch_folder(batch_id))
-            published.write_batch(encode_scored_events(written).select("request_id", "value"), batch_id)
+            messages = encode_scored_events(written).select("request_id", "value")
+            published.write_batch(messages, batch_id)
+            if publish:
+                publish(messages.select(F.col("request_id").cast("string").alias("key"), "value"))
         finally:
             validated.unpersist()
 

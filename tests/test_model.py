@@ -117,3 +117,24 @@ def test_published_model_scores_like_the_fitted_one(spark, sf0001, tmp_path):
     before = Counter(map(tuple, M.score(model, rows).collect()))
     after = Counter(map(tuple, M.score(loaded, rows).collect()))
     assert before == after
+
+
+def test_run_table_tells_failed_from_finished_runs(spark, sf0001, tmp_path):
+    registry = M.ModelRegistry(spark, str(tmp_path / "registry"))
+    archive = training.archive(spark, sf0001)
+    with pytest.raises(M.TrainingDataError):
+        M.train_and_publish(archive.filter("is_fraud = 0"), registry, "small")
+    assert registry.latest_version("small") is None
+    M.train_and_publish(archive, registry, "small")
+    runs = {r.status: r for r in registry.runs().collect()}
+    assert runs["FAILED"].version is None and runs["FINISHED"].version == 1
+    assert all(r.run_id and r.started_at <= r.ended_at for r in runs.values())
+    # The run table serves as the history of another registry.
+    assert M.ModelRegistry(spark, str(tmp_path / "next"), history=registry.runs()).next_version("small") == 2
+
+
+def test_scoring_uses_the_model_of_the_last_nightly_run(spark, sf0001):
+    before = training.trained_registry(spark, sf0001).root
+    version = training.nightly_fraud_training(spark, sf0001).first().version
+    after = training.trained_registry(spark, sf0001)
+    assert after.root != before and after.latest_version(MODEL_NAME) == version

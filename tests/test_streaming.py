@@ -6,11 +6,15 @@ from pyspark.sql import functions as F
 
 import brute
 from compare import normalize, spark_rows
+from fraudflow.config import DEFAULT_FOREST
 from fraudflow.operators.ingest import PAYMENT_COLUMNS
+from fraudflow.operators.model import fit_forest
 from fraudflow.plans import features, ingest, serving, streams, training
-from fraudflow.sources.tables import FEED_SCHEMA, PAYMENT_FEED, SCORE_REQUESTS, read_table, stream_folder, stream_table
+from fraudflow.sources.tables import FEED_SCHEMA, PAYMENT_FEED, REQUEST_SCHEMA, SCORE_REQUESTS, read_table, stream_folder, stream_table
 from fraudflow.streaming import ingest_job as ij
 from fraudflow.streaming import monitors as mon
+from fraudflow.streaming import scoring_job as sj
+from fraudflow.streaming.store import BatchTable
 from fraudflow.streaming.runner import await_all
 
 
@@ -166,3 +170,34 @@ def test_stream_feature_store_keeps_newest_window(spark, sf0001):
         assert (r.window_start, r.txn_count) == (newest[k].window_start, newest[k].txn_count)
         assert r.feature_key == f"feature_store:tipo_chave:{k}:qtd_5min"
         assert (r.expires_at - r.published_at).total_seconds() == 360
+
+
+def test_counts_published_after_the_start_block_later_requests(spark, sf0001, tmp_path):
+    feed, arriving = str(tmp_path / "feed"), str(tmp_path / "requests")
+    ingested, scored = ij.IngestPaths(str(tmp_path / "ingest")), sj.ScoringPaths(str(tmp_path / "scoring"))
+    model = fit_forest(training.training_rows(spark, sf0001), DEFAULT_FOREST)
+    sent = []
+
+    def score_request(request_id):
+        # A made-up request that arrives now.
+        body = json.dumps({"amount": 18.25, "txn_hour": 15, "origin_score": 71, "key_type": 4})
+        (spark.range(1).select(F.lit(request_id).cast("long").alias("request_id"),
+                               F.current_timestamp().alias("received_at"), F.lit(body).alias("body"))
+              .write.mode("append").parquet(arriving))
+        snapshots = BatchTable(spark, ingested.snapshots)
+        await_all([sj.start_scoring(spark, stream_folder(spark, arriving, REQUEST_SCHEMA),
+                                    lambda: sj.feature_writes(snapshots), model, scored, available_now=True,
+                                    publish=lambda messages: sent.extend(messages.collect()))])
+        decisions = BatchTable(spark, scored.decisions).read()
+        return {r.request_id: (r.recent_count, r.reason) for r in decisions.collect()}
+
+    assert score_request(1)[1][0] == 0
+    # Thirteen made-up payments within one five-minute window.
+    payments = [(n, json.dumps({"amount": 7.5 + n, "txn_hour": 15, "origin_score": 71, "key_type": 4,
+                                "event_time": f"2026-04-09T15:21:{n:02d}Z"}).encode()) for n in range(13)]
+    spark.createDataFrame(payments, "msg_id long, value binary").write.parquet(feed)
+    routed = ij.route_feed(stream_folder(spark, feed, FEED_SCHEMA), with_text=False)
+    await_all([ij.start_features(spark, routed, ingested, available_now=True)])
+    decided = score_request(2)
+    assert decided[1][0] == 0 and decided[2] == (13, "high_recent_frequency")
+    assert [message.key for message in sent] == ["1", "2"]
