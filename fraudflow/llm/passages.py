@@ -1,7 +1,9 @@
 """Remove passages that repeat across documents, sentence by sentence.
 
-Every run of consecutive sentences is hashed and all runs of the corpus meet in one join. A run that stands
-somewhere earlier too is a repeat, and the sentences it covers go; the first occurrence stays.
+From every sentence a run of consecutive sentences goes on until it is long enough to count, and to every sentence
+one comes from as far back as it must. All runs of the corpus meet in one join by their hashes. A run that stands
+somewhere earlier too is a repeat, and the sentences it covers go; the first occurrence stays. A repeated passage of
+any length is covered whole by such runs, however short its sentences are.
 """
 
 from __future__ import annotations
@@ -17,48 +19,89 @@ from fraudflow.llm.stage import staged
 from fraudflow.llm.text import SPACES, Texts, chunks, owners, prefixes, runs, span_hashes
 
 ENDS = np.isin(np.arange(256), list(b".!?"))
+FULL_STOPS = [0xE38082, 0xEFBC81, 0xEFBC9F]  # in UTF-8, as those below
+# Letters written without spaces between words: Thai, Lao and Tibetan; Burmese; Khmer; Chinese and Japanese.
+UNSPACED = [(0xE0B880, 0xE0BFBF), (0xE18080, 0xE1829F), (0xE19E80, 0xE19FBF), (0xE2BA80, 0xE9BFBF),
+            (0xEFA480, 0xEFABBF), (0xEFBC80, 0xEFBE9F), (0xF0A080, 0xF0B3BF)]
+# A word counts as two of these letters.
+WORD, LETTER = 2, 1
 # A longer sentence is cut after words chosen by their hash, one in so many, so that its copies are cut alike.
 LONG, ONE_IN = 12, 6
 
 
+def unspaced_letters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last byte (exclusive) of each letter of a script without spaces, and its first three bytes."""
+    at = np.flatnonzero(data[:max(len(data) - 2, 0)] >= 0xE0)
+    code = (data[at].astype(np.int64) << 16) | (data[at + 1].astype(np.int64) << 8) | data[at + 2]
+    known = np.zeros(len(at), bool)
+    for low, high in UNSPACED:
+        known |= (code >= low) & (code <= high)
+    at, code = at[known], code[known]
+    return at, at + 3 + (code >= 0xF00000), code
+
+
 def sentences(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Sentences end with ``.``, ``!`` or ``?`` before a space, at a line end, or where a long one is cut.
+    """Sentences end with a full stop, ``!`` or ``?`` before a space, at a line end, or where a long one is cut.
+    In scripts without spaces every letter is a word, and their full stops need no space.
 
-    Returns the first byte of each sentence, its first word, the text it belongs to, its number of words and
-    prefix sums of the word hashes.
+    Returns the first byte of each sentence and the text it belongs to; the first word of each and the length before
+    it, both with one more entry that closes the last; and prefix sums of the word hashes.
     """
-    starts, ends, first = runs(texts, ~SPACES[texts.data])
+    letters, after, code = unspaced_letters(texts.data)
+    starts, ends, first = runs(texts, ~SPACES[texts.data], np.append(letters, after))
     owner = owners(first)
     if not len(starts):
-        return (np.zeros(0, np.int64),) * 4 + (np.zeros(1, np.uint64),)
+        return (np.zeros(0, np.int64),) * 2 + (np.zeros(1, np.int64),) * 2 + (np.zeros(1, np.uint64),)
     hashes = span_hashes(prefixes(texts.data), starts, ends)
     lines = np.searchsorted(np.flatnonzero(texts.data == 10), starts)
     last = ENDS[texts.data[ends - 1]]
+    last[np.searchsorted(starts, letters[np.isin(code, FULL_STOPS)])] = True
     last[:-1] |= (lines[1:] != lines[:-1]) | (owner[1:] != owner[:-1])
     last[-1] = True
-    begins = np.flatnonzero(np.append(True, last[:-1]))
-    long = np.repeat(np.diff(np.append(begins, len(starts))) > LONG, np.diff(np.append(begins, len(starts))))
+    size = np.full(len(starts), WORD)
+    size[np.searchsorted(starts, letters)] = LETTER
+    before = np.append(0, np.cumsum(size))
+    begins = np.flatnonzero(np.append(True, last))
+    long = np.repeat(np.diff(before[begins]) > LONG * WORD, np.diff(begins))
     last |= long & (hashes % np.uint64(ONE_IN) == 0)
-    begins = np.flatnonzero(np.append(True, last[:-1]))
-    return starts[begins], begins, owner[begins], np.diff(np.append(begins, len(starts))), prefixes(hashes)
+    begins = np.flatnonzero(np.append(True, last))
+    return starts[begins[:-1]], owner[begins[:-1]], begins, before[begins], prefixes(hashes)
+
+
+def shortest_runs(owner: np.ndarray, before: np.ndarray, length: int, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last sentence (exclusive) of the shortest runs within a text that have ``length`` sentences and the
+    length ``least``: one from every sentence, and one up to every sentence.
+
+    Of a longer repeated passage the runs from its sentences miss the last ones and those up to them miss the first;
+    together they cover it.
+    """
+    n = len(owner)
+    begin = np.arange(n)
+    end = np.maximum(begin + length, np.searchsorted(before, before[:-1] + least))
+    until = begin + 1
+    start = np.minimum(until - length, np.searchsorted(before, before[1:] - least, side="right") - 1)
+    forth = end <= np.searchsorted(owner, owner, side="right")
+    back = start >= np.searchsorted(owner, owner)
+    back[back] = end[start[back]] != until[back]  # else it is the run from its first sentence
+    return np.append(begin[forth], start[back]), np.append(end[forth], until[back])
 
 
 def sentence_runs(docs: DataFrame, length: int, least_words: int) -> DataFrame:
-    """One row per run of ``length`` consecutive sentences with ``least_words`` words or more: the document's
-    columns ``_id`` and ``_print``, the run's first sentence ``at`` and its hash ``run``."""
-    schema = docs.drop("_text").schema.add("at", "integer").add("run", "long")
+    """One row per run of ``shortest_runs``: the document's columns ``_id`` and ``_print``, the run's first sentence
+    ``at``, its number of sentences ``size`` and the hash ``run`` of its words."""
+    schema = docs.drop("_text").schema.add("at", "integer").add("size", "integer").add("run", "long")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in chunks(batches, "_text"):
-            _, words, owner, sizes, total = sentences(texts)
-            n = max(len(words) - length + 1, 0)
-            until = np.append(words, words[-1:] + sizes[-1:])[length:length + n] if n else words[:0]
-            good = np.flatnonzero((owner[:n] == owner[length - 1:][:n]) & (until - words[:n] >= least_words))
-            number = np.arange(len(owner)) - np.searchsorted(owner, owner)
-            run = span_hashes(total, words[good], until[good]).view(np.int64)
+            _, owner, words, before, total = sentences(texts)
+            begin, end = shortest_runs(owner, before, length, least_words * WORD)
+            order = np.argsort(begin, kind="stable")
+            begin, end = begin[order], end[order]
+            number = begin - np.searchsorted(owner, owner[begin])
+            run = span_hashes(total, words[begin], words[end]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [*(column.take(pa.array(owner[good])) for column in rows.columns[:-1]),
-                 pa.array(number[good], pa.int32()), pa.array(run)], schema.names)
+                [*(column.take(pa.array(owner[begin])) for column in rows.columns[:-1]),
+                 pa.array(number, pa.int32()), pa.array(end - begin, pa.int32()), pa.array(run)], schema.names)
 
     return docs.mapInArrow(hashed, schema)
 
@@ -67,17 +110,17 @@ def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: str
                            least_words: int = 12) -> DataFrame:
     """One row per document: its id, ``n_sentences``, ``n_removed`` and the text left.
 
-    Removed is every sentence inside a run of ``length`` sentences (of ``least_words`` words or more) that also
+    Removed is every sentence inside a run of ``length`` sentences and ``least_words`` words or more that also
     stands earlier: in a document with a smaller id, or further up in the same one. Words are compared as
-    written, spaces between them are not. Rows that agree in id and text are one document and all keep what it
+    written, spaces between them are not; in scripts without spaces two letters count as a word. Rows that agree in id and text are one document and all keep what it
     keeps. A null text stays null; documents without repeats keep their text byte for byte.
     """
     marked = docs.select(F.col(id_column).alias("_id"), F.xxhash64(text).alias("_print"), F.col(text).alias("_text"))
-    spans = staged(sentence_runs(marked, length, least_words), "sentence-runs")
+    spans = sentence_runs(marked, length, least_words)  # made twice: that costs less than the disk to keep them
     firsts = staged(spans.groupBy("run").agg(F.min(F.struct("_id", "_print", "at")).alias("first"),
                                              F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-runs")
     repeats = (spans.join(firsts, "run").where(~F.struct("_id", "_print", "at").eqNullSafe(F.col("first")))
-               .groupBy("_id", "_print").agg(F.collect_set("at").alias("_runs"))
+               .groupBy("_id", "_print").agg(F.collect_set(F.struct("at", "size")).alias("_runs"))
                .withColumnsRenamed({"_id": "_of", "_print": "_of_print"}))
     joined = marked.join(repeats, F.col("_id").eqNullSafe(F.col("_of")) & (F.col("_print") == F.col("_of_print")), "left")
     schema = (marked.select(F.col("_id").alias(id_column)).schema.add("n_sentences", "long").add("n_removed", "long")
@@ -85,14 +128,14 @@ def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: str
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in chunks(batches, "_text"):
-            starts, _, owner, _, _ = sentences(texts)
+            starts, owner, *_ = sentences(texts)
             first = np.searchsorted(owner, np.arange(len(texts) + 1))
             values, gone = rows.column("_text").to_pylist(), np.zeros(len(texts), np.int64)
             for i, own in enumerate(rows.column("_runs").to_pylist()):
                 if own:
                     drop = np.zeros(first[i + 1] - first[i], bool)
-                    for k in range(length):
-                        drop[np.array(own) + k] = True
+                    for run in own:
+                        drop[run["at"]:run["at"] + run["size"]] = True
                     edges = [*starts[first[i]:first[i + 1]].tolist(), int(texts.ends[i])]
                     values[i] = b"".join(texts.data[low:high].tobytes() for low, high, out
                                          in zip(edges, edges[1:], drop.tolist()) if not out).decode()

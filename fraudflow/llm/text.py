@@ -66,12 +66,14 @@ def chunks(batches: Iterator[pa.RecordBatch], text: str = "text",
                                                       offsets[low + 1:high + 1] - start)
 
 
-def runs(texts: Texts, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def runs(texts: Texts, inside: np.ndarray, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Maximal runs of marked bytes within each text: starts, ends, and each text's first run (one more
-    entry closes the last text)."""
+    entry closes the last text). Runs also end before each of the bytes ``cuts``."""
     n = len(texts.data)
     edge = np.zeros(n + 1, bool)
     edge[texts.starts] = edge[texts.ends] = True
+    if cuts is not None:
+        edge[cuts] = True
     begins = inside.copy()
     begins[1:] &= ~inside[:-1] | edge[1:n]
     closes = inside.copy()
