@@ -23,6 +23,7 @@ UPPER = np.isin(np.arange(256), list(range(ord("A"), ord("Z") + 1)))
 LETTERS = np.isin(np.arange(256) | 32, list(range(ord("a"), ord("z") + 1)))
 FACTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_letters",
          "n_shouts", "n_plain_words"]
+SHORT = 50  # words
 
 # Before any evidence: the share of good documents, and how often a rule abstains, votes bad and votes good
 # on a bad document (first row) and on a good one.
@@ -92,27 +93,34 @@ def quality_facts(docs: DataFrame, keep: list[str], text: str = "text") -> DataF
 def votes() -> list[Column]:
     """Each rule's vote: 2 good, 1 bad, 0 abstain.
 
-    Only plain wording speaks for a document; the other rules each know one kind of fault and abstain
-    where they do not see it.
+    Only plain wording speaks for a document, and not when most of it is the same words again; the other rules
+    each know one kind of fault and abstain where they do not see it. In a short text a single repeated phrase is
+    most of the words, so there repeats say nothing.
     """
     per = lambda part, whole: F.col(part) / F.greatest(F.col(whole), F.lit(1))
     fault = lambda seen: F.when(seen, 1).otherwise(0)
     plain, length = per("n_plain_words", "n_words"), per("word_chars", "n_words")
+    enough = F.col("n_words") >= SHORT
     return [
-        F.when(plain >= 0.95, 2).when(plain <= 0.8, 1).otherwise(0),
+        F.when((plain >= 0.95) & ~(enough & mostly_repeats()), 2).when(plain <= 0.8, 1).otherwise(0),
         fault(per("n_symbols", "word_chars") >= 0.05),
         fault(per("n_upper", "n_letters") >= 0.3),
         fault(per("n_shouts", "n_words") >= 0.2),
         fault(per("n_dup_lines", "n_lines") >= 0.3),
-        fault(per("n_repeat_words", "n_words") >= 0.3),
+        fault(enough & (per("n_repeat_words", "n_words") >= 0.3)),
         fault(~length.between(2.5, 13)),
-        fault(F.col("n_words") < 50),
+        fault(F.col("n_words") < SHORT),
     ]
 
 
+def mostly_repeats() -> Column:
+    """Over half of all words stand in repeated three-word windows."""
+    return 100 * F.col("n_repeat_words") > 50 * F.col("n_words")
+
+
 def base_failed() -> Column:
     """The two hard rules: fewer than 50 words, or over half of all words repeated in three-word windows."""
-    return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return (F.col("n_words") < SHORT) | mostly_repeats()
 
 
 def fit_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
@@ -160,8 +168,11 @@ def judge_quality(docs: DataFrame, keep: list[str], text: str = "text", threshol
             .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= threshold)))
 
 
-def good_documents(docs: DataFrame, text: str = "text", **options) -> DataFrame:
-    """The rows of ``docs`` that ``judge_quality`` keeps, with their columns."""
+def good_documents(docs: DataFrame, text: str = "text", threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that are good with a probability of ``threshold`` or more, with their columns.
+
+    All rules are weighed together and none has to pass, so a clean short text stays. Texts without words go.
+    """
     inner = {name: f"_column{i}" for i, name in enumerate(docs.columns)}
-    judged = judge_quality(docs.toDF(*inner.values()), list(inner.values()), inner[text], **options)
-    return judged.where("kept").select(*inner.values()).toDF(*inner)
+    judged = judge_quality(docs.toDF(*inner.values()), list(inner.values()), inner[text])
+    return judged.where((F.col("quality") >= threshold) & (F.col("n_words") > 0)).select(*inner.values()).toDF(*inner)
