@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudflow.llm import bpe, jaccard, licenses, mixing, nearest, passages, quality, secrets, suffixes
+from fraudflow.llm import benchmarks, bpe, interactions, jaccard, licenses, mixing, nearest, passages, quality, secrets, suffixes
 from fraudflow.sources.tables import read_table
 
 DOCUMENTS = "documents"
@@ -55,3 +55,13 @@ def judge_documents(spark: SparkSession, root: str) -> DataFrame:
     """The quality verdict on every document with the counts it rests on."""
     return quality.judge_quality(read_table(spark, root, DOCUMENTS), ["doc_id"]).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality")
+
+
+def find_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that stand in passages of benchmark items."""
+    return benchmarks.contamination_report(read_table(spark, root, DOCUMENTS), read_table(spark, root, "benchmark"))
+
+
+def audit_filter_orders(spark: SparkSession, root: str) -> DataFrame:
+    """What five filters remove from every source's documents in each order."""
+    return interactions.interaction_audit(read_table(spark, root, DOCUMENTS), read_table(spark, root, "labels"))
