@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudflow.llm.text import chunks
+from fraudflow.llm.text import chunks, give_back
 
 # The split pattern that belongs to the vocabulary files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -30,34 +30,34 @@ SPLIT = PATTERN.replace(r"[^\s", f"[^{SPACE}").replace(r"\s", f"[{SPACE}]").repl
 
 # Encoded pieces a worker remembers from task to task: the newest this many, and as many that were met before them.
 REMEMBERED = 250_000
-# Bytes of new pieces in one recursive query, whose rounds are all held in memory.
+# Bytes of new pieces in one recursive query, each a row in memory.
 BATCH_ROWS = 300_000
 
 # One row per token of a piece: place, piece, token, next token, next and previous place, and the pair's merge
-# as (rank of the merged token, place), so that the least is the leftmost pair of lowest rank.
+# as (rank of the merged token, place), so that the least is the leftmost pair of lowest rank. Only the latest row of
+# each place is kept. A round gives new rows to the places around each piece's merge; a place merged away has no token.
 ENCODE = """
-WITH RECURSIVE step(i, w, t, nt, n, p, k, r) AS MATERIALIZED (
-    SELECT a.i, a.w, a.t, a.nt, a.n, a.p, (m.merged::BIGINT << 32) | a.i, 0
+WITH RECURSIVE step(i, w, t, nt, n, p, k) USING KEY (i) AS (
+    SELECT a.i, a.w, a.t, a.nt, a.n, a.p, (m.merged::BIGINT << 32) | a.i
     FROM (SELECT i, w, t, lead(t) OVER o AS nt, lead(i) OVER o AS n, lag(i) OVER o AS p
           FROM bytes WINDOW o AS (PARTITION BY w ORDER BY i)) a
     LEFT JOIN merges m ON m.l = a.t AND m.r = a.nt
-    UNION ALL
-    SELECT a.i, a.w, a.t, a.nt, a.n, a.p, (m.merged::BIGINT << 32) | a.i, a.r + 1
-    FROM (SELECT s.i, s.w, s.r,
-                 CASE WHEN s.i = u.b THEN u.merged ELSE s.t END AS t,
-                 CASE WHEN s.i = u.b THEN u.nt WHEN s.n = u.b THEN u.merged ELSE s.nt END AS nt,
+    UNION
+    SELECT a.i, a.w, a.t, a.nt, a.n, a.p, (m.merged::BIGINT << 32) | a.i
+    FROM (SELECT s.i, s.w,
+                 CASE WHEN s.i = u.gone THEN NULL WHEN s.i = u.b THEN u.merged ELSE s.t END AS t,
+                 CASE WHEN s.i = u.gone THEN NULL WHEN s.i = u.b THEN u.nt WHEN s.n = u.b THEN u.merged ELSE s.nt END AS nt,
                  CASE WHEN s.i = u.b THEN u.n ELSE s.n END AS n,
                  CASE WHEN s.p = u.gone THEN u.b ELSE s.p END AS p
-          FROM step s
-          JOIN (SELECT g.w, g.b, g.merged, c.i AS gone, c.nt, c.n
+          FROM (SELECT g.b, g.merged, c.i AS gone, c.nt, c.n, unnest([g.b, c.i, own.p, c.n]) AS i
                 FROM (SELECT w, (min(k) & 4294967295)::INT AS b, (min(k) >> 32)::INT AS merged
-                      FROM step GROUP BY w HAVING min(k) IS NOT NULL) g
-                JOIN step c ON c.w = g.w AND c.p = g.b) u
-          ON s.w = u.w AND s.i <> u.gone) a
+                      FROM recurring.step WHERE w IN (SELECT w FROM step) GROUP BY w HAVING min(k) IS NOT NULL) g
+                JOIN recurring.step own ON own.i = g.b
+                JOIN recurring.step c ON c.i = own.n) u
+          JOIN recurring.step s ON s.i = u.i) a
     LEFT JOIN merges m ON m.l = a.t AND m.r = a.nt
 )
-SELECT s.w, s.t FROM step s JOIN (SELECT w, max(r) AS r FROM step GROUP BY w) e ON s.w = e.w AND s.r = e.r
-ORDER BY s.i
+SELECT w, t FROM step WHERE t IS NOT NULL ORDER BY i
 """
 # One thread runs the query, so the rows reach the aggregation in the order of the subquery. Sorting all of them
 # at once takes a quarter of the time that string_agg(s, '' ORDER BY i) needs to sort text by text.
@@ -105,7 +105,7 @@ class Codec:
         self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         pairs = [(ranks[token[:k]], ranks[token[k:]], rank) for token, rank in ranks.items()
                  for k in range(1, len(token)) if token[:k] in ranks and token[k:] in ranks]
-        self.sql = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.sql = duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
         self._table("new_merges", l=[p[0] for p in pairs], r=[p[1] for p in pairs], merged=[p[2] for p in pairs])
         self.sql.execute("CREATE TABLE merges AS FROM new_merges")
         # A byte stands for the character with its number, so that text functions can join tokens.
@@ -174,11 +174,14 @@ def encode_texts(docs: DataFrame, keep: list[str], vocabulary: str, text: str =
     schema = source.drop("_text").schema.add("token_ids", "binary").add("decoded", "binary")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        give_back()
         codec = Codec(ranks.value, shared_pieces(vocabulary))
         for rows, _ in chunks(batches, "_text", 4 << 20):
             ids = codec.encode(pc.fill_null(rows.column("_text"), "").to_pylist())
             yield pa.RecordBatch.from_arrays([*rows.columns[:-1], pa.array(ids, pa.binary()), pa.array(codec.decode(ids), pa.binary())],
                                              [*rows.schema.names[:-1], "token_ids", "decoded"])
+        codec.sql.close()
+        give_back()
 
     return source.mapInArrow(encode, schema)
 

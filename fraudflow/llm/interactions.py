@@ -136,8 +136,8 @@ def judged_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     order), ``good`` and ``toxic``.
 
     Filter E fails a document whose text a document with a smaller id has too, in any part. Documents without an id
-    pass it; of rows with equal ids and texts all pass or all fail. A document counts as good or toxic if any of
-    its labels says so.
+    pass it and have no labels; of rows with equal ids and texts all pass or all fail. A document counts as good or
+    toxic if any of its labels says so.
     """
     text = F.coalesce("text", F.lit(""))
     alone = staged(failures(docs.select("doc_id", F.coalesce("source", F.lit("")).alias("part"),

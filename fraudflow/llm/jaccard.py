@@ -14,13 +14,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudflow.llm.components import connected, forest
 from fraudflow.llm.stage import staged
 from fraudflow.llm.text import (
-    BASE, LOWER, SPACES, Texts, chunks, mix, owners, prefixes, runs, span_hashes, windows,
+    BASE, LOWER, SPACES, Texts, chunks, give_back, mix, owners, prefixes, runs, span_hashes, windows,
 )
 
 SHINGLE_WORDS = 5
@@ -78,6 +78,7 @@ def profiles(docs: DataFrame) -> DataFrame:
                 pa.array([packed[i:i + size] for i in range(0, len(packed), size)], pa.binary()),
                 pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * BANDS, pa.int32()),
                                          pa.array(keys.ravel().view(np.int64)))], schema.names)
+        give_back()
 
     return docs.mapInArrow(profile, schema)
 
@@ -116,6 +117,7 @@ def hang_together(tiles: DataFrame, compare: Callable[[pa.Table, np.ndarray, np.
             marks = table["mark"].combine_chunks()
             yield pa.RecordBatch.from_arrays([marks.take(pa.array(linked)), marks.take(pa.array(root[linked]))],
                                              ["a", "b"])
+        give_back()
 
     return (tiles.repartition("tile").sortWithinPartitions("tile", "n_shingles", "mark")
             .mapInArrow(link, "a binary, b binary").distinct())
@@ -199,19 +201,15 @@ def with_shingles(docs: DataFrame) -> DataFrame:
             packed = [sets[low:high].tobytes() for low, high in zip(first.tolist(), first[1:].tolist())]
             yield pa.RecordBatch.from_arrays([*rows.columns[:-1], pa.array(fingerprints(sets, first), pa.binary()),
                                               pa.array(packed, pa.binary())], schema.names)
+        give_back()
 
     return docs.mapInArrow(shingle, schema)
 
 
-def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: its id, ``n_shingles`` and ``component_id``, the smallest id it is linked to.
-
-    A document's set holds its distinct runs of five words in lower case (A to Z only); with fewer words, all of
-    them as one. Documents link when the intersection is at least 75% of the union, and links chain. Documents
-    without words have an empty set and are linked with nothing. Null ids are ignored where the smallest is
-    sought; rows with equal ids and texts are equal documents.
-    """
-    source = docs.select(F.col(id_column).alias("_id"), F.col(text).alias("_text"))
+def grouped_texts(docs: DataFrame, id_column: str, text: str) -> DataFrame:
+    """Per row its ``_id``, ``_row`` (a hash of id and text), ``n_shingles`` and ``root``, a name for its group of linked
+    sets; null without words."""
+    source = docs.select(F.col(id_column).alias("_id"), F.xxhash64(id_column, text).alias("_row"), F.col(text).alias("_text"))
     known = staged(profiles(source), "shingle-profiles")
     filled = known.where("n_shingles > 0")
     sets = staged(filled.groupBy("mark").agg(F.min("_id").alias("_id")), "shingle-sets")
@@ -233,8 +231,19 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
               .join(details, "mark").select("mark", "root", "n_shingles", "bits", "shingles"))
     links = connected(hang_together(tiled(staged(arrays, "shingle-arrays"), "root"), are_similar))
 
-    placed = staged(known.select("_id", "n_shingles", "mark").join(links.withColumnRenamed("node", "mark"), "mark", "left")
-                    .select("_id", "n_shingles", F.coalesce("root", "mark").alias("root")), "placed")
+    placed = known.select("_id", "_row", "n_shingles", "mark").join(links.withColumnRenamed("node", "mark"), "mark", "left")
+    return staged(placed.select("_id", "_row", "n_shingles", F.coalesce("root", "mark").alias("root")), "placed")
+
+
+def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row per document: its id, ``n_shingles`` and ``component_id``, the smallest id it is linked to.
+
+    A document's set holds its distinct runs of five words in lower case (A to Z only); with fewer words, all of
+    them as one. Documents link when the intersection is at least 75% of the union, and links chain. Documents
+    without words have an empty set and are linked with nothing. Null ids are ignored where the smallest is
+    sought; rows with equal ids and texts are equal documents.
+    """
+    placed = grouped_texts(docs, id_column, text)
     least = staged(placed.where("root is not null").groupBy("root").agg(F.min("_id").alias("least")), "components")
     return placed.join(least, "root", "left").select(
         F.col("_id").alias(id_column), "n_shingles",
@@ -242,8 +251,16 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
 
 
 def first_of_each_group(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` without near duplicates: of each group the document with the smallest id stays.
-    Documents without an id stay too."""
-    groups = near_duplicates(docs, id_column, text)
-    gone = groups.where(F.col(id_column) != F.col("component_id")).select(id_column).distinct()
-    return docs.join(gone, id_column, "left_anti").select(*docs.columns)
+    """The rows of ``docs`` without near duplicates: of each group one row with the smallest id stays.
+
+    Rows are told apart by id and text, so an unrelated text that shares a copy's id stays. Of rows equal in both one
+    stays. Documents without an id count after those with one; documents without words all stay.
+    """
+    placed = grouped_texts(docs, id_column, text).where("root is not null")
+    order = F.struct(F.col("_id").isNull(), "_id", "_row")
+    kept = staged(placed.groupBy("root").agg(F.min(order)["_row"].alias("kept")), "kept-texts")
+    gone = placed.join(kept, "root").where("_row <> kept").select("_row").distinct()
+    rows = docs.withColumn("_row", F.xxhash64(id_column, text)).join(gone, "_row", "left_anti")
+    copy = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
+    wordless = F.coalesce(F.rtrim(text, F.lit(" \t\n\x0b\f\r")) == "", F.lit(True))
+    return rows.withColumn("_copy", copy).where((F.col("_copy") == 1) | wordless).select(*docs.columns)

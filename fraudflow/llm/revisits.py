@@ -61,7 +61,8 @@ def resolve_revisits(records: DataFrame, slot_seconds: int = 3600) -> DataFrame:
     The outcome is ``resolved``, ``changed`` (the latest earlier response has other validators, so its body may
     not be used) or ``missing`` (no earlier response); the last three columns are null unless resolved. Of
     responses at the same instant the largest record_id counts; one at the revisit's own instant is not earlier.
-    Records without url or time are never matched.
+    Records without url or time are never matched. A response stored several times counts once; each revisit record
+    gives one row.
     """
     none = F.array().cast("array<struct<name:string,value:string>>")
     known = records.select(
@@ -84,7 +85,8 @@ def resolve_revisits(records: DataFrame, slot_seconds: int = 3600) -> DataFrame:
                          .otherwise("changed"))
              .withColumn("old", F.when(F.col("outcome") == "resolved", F.col("old"))))
     bodies = (records.where((F.col("status") == 200) & F.col("body").isNotNull())
-              .select(F.col("record_id").alias("refers_to"), F.unix_micros("captured_at").alias("of"), "body"))
+              .groupBy(F.col("record_id").alias("refers_to"), F.unix_micros("captured_at").alias("of"))
+              .agg(F.min("body").alias("body")))
     return (found.select("record_id", "url", "captured_at", "outcome", F.col("old.record_id").alias("refers_to"),
                          F.col("old.micros").alias("of"),
                          F.when(F.col("old").isNotNull(), merge_headers(F.col("old.headers"), F.col("headers")))

@@ -7,6 +7,7 @@ not depend on the batch size. A single text longer than a chunk is a chunk of it
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -66,6 +67,15 @@ def chunks(batches: Iterator[pa.RecordBatch], text: str = "text",
                                                       offsets[low + 1:high + 1] - start)
 
 
+def give_back() -> None:
+    """Return freed memory to the system: a worker process keeps it while it waits for its next task, beside others
+    that need it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def runs(texts: Texts, inside: np.ndarray, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Maximal runs of marked bytes within each text: starts, ends, and each text's first run (one more
     entry closes the last text). Runs also end before each of the bytes ``cuts``."""
