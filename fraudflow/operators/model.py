@@ -19,11 +19,12 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fraudflow.config import DEFAULT_FOREST, MODEL_FEATURES, MODEL_LABEL, ForestParams
+from fraudflow.operators.totals import in_ranges, with_running_totals
 
 TRAINING_COLUMNS = (*MODEL_FEATURES, MODEL_LABEL)
 
@@ -76,12 +77,13 @@ def label_random_split(rows: DataFrame, train_fraction: float = 0.7, seed: int =
     """Seeded random split, neither stratified nor ordered by time, as a column ``side``.
 
     A row's side follows from its values, the seed and its number among equal rows, so the split is the same
-    however the rows are stored or partitioned.
+    however the rows are stored or partitioned. Equal rows are counted where they are read and numbered afterwards,
+    so they are never gathered.
     """
-    values = F.xxhash64(*rows.columns)
-    copy = F.row_number().over(Window.partitionBy(values).orderBy(values))
-    draw = F.pmod(F.xxhash64(*rows.columns, copy, F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
-    return rows.withColumn("side", F.when(draw < train_fraction, "train").otherwise("test"))
+    counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    numbered = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+    draw = F.pmod(F.xxhash64(*rows.columns, "_copy", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
+    return numbered.withColumn("side", F.when(draw < train_fraction, "train").otherwise("test")).select(*rows.columns, "side")
 
 
 def random_split(rows: DataFrame, train_fraction: float = 0.7, seed: int = 42) -> tuple[DataFrame, DataFrame]:
@@ -139,25 +141,55 @@ def exact_pr_auc(scored: DataFrame, score_col: str, label_col: str = MODEL_LABEL
 
     For each distinct score from highest to lowest, precision and recall over rows scoring at least it;
     the trapezoid sum starts at recall 0 with the first point's precision. Null without positives.
-    Rows are reduced to one per distinct score before the ordered pass, so only that summary is
-    sorted in one task.
+    Rows are reduced to one per distinct score first, and their running totals are taken range by range.
     """
     labelled = scored.filter(F.col(label_col).isNotNull())
     per_score = (labelled.groupBy(F.col(score_col).alias("s"))
                          .agg(F.count(F.when(F.col(label_col) == 1, 1)).alias("pos"),
                               F.count(F.when(F.col(label_col) != 1, 1)).alias("neg")))
-    down = Window.orderBy(F.desc("s"))
-    running = down.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    curve = (per_score.withColumn("tp", F.sum("pos").over(running))
-                      .withColumn("fp", F.sum("neg").over(running))
-                      .withColumn("all_pos", F.sum("pos").over(Window.partitionBy()))
-                      .withColumn("precision", F.try_divide(F.col("tp"), F.col("tp") + F.col("fp")))
-                      .withColumn("recall", F.try_divide(F.col("tp"), F.col("all_pos"))))
-    first_precision = F.first("precision").over(down.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    steps = (curve.withColumn("prev_recall", F.coalesce(F.lag("recall").over(down), F.lit(0.0)))
-                  .withColumn("prev_precision", F.coalesce(F.lag("precision").over(down), first_precision)))
-    area = F.sum((F.col("recall") - F.col("prev_recall")) * (F.col("precision") + F.col("prev_precision")) / 2)
-    return steps.agg(F.when(F.max("all_pos") > 0, area).cast("double").alias("pr_auc"))
+    ranged = in_ranges(per_score, F.desc("s"))
+    curve = with_running_totals(ranged, [F.desc("s")], {"tp": "pos", "fp": "neg"})
+    all_pos = ranged.agg(F.sum("pos").alias("all_pos"))
+    # The point before a score is what is left of the totals without its own rows.
+    tp, fp = F.col("tp") - F.col("pos"), F.col("fp") - F.col("neg")
+    precision = F.col("tp") / (F.col("tp") + F.col("fp"))
+    area = F.sum(F.col("pos") * (precision + F.coalesce(F.try_divide(tp, tp + fp), precision)) / 2)
+    return (curve.agg(area.alias("area")).join(all_pos)
+                 .select(F.when(F.col("all_pos") > 0, F.try_divide("area", "all_pos")).cast("double").alias("pr_auc")))
+
+
+def input_drift(baseline: DataFrame, current: DataFrame, date_col: str, features=MODEL_FEATURES) -> DataFrame:
+    """How far each date's inputs lie from the baseline's: the largest gap between their distribution functions.
+
+    One row per date of ``current`` and input, with the date's ``requests`` and ``drift`` (the two-sample
+    Kolmogorov-Smirnov statistic, from 0 for equal distributions to 1); null with an empty baseline. Between two
+    values of a date only the baseline's function grows, so the gap is largest at one of the date's values or just
+    before it. Both sides are reduced to counts per distinct value before anything is sorted.
+    """
+    def values(rows: DataFrame, date: Column) -> DataFrame:
+        each = F.explode(F.array(*[F.struct(F.lit(name).alias("input"), F.col(name).cast("double").alias("v"))
+                                   for name in features]))
+        return (rows.select(date.alias("date"), each.alias("e")).groupBy("date", "e.input", "e.v")
+                    .agg(F.count(F.lit(1)).alias("n")))
+
+    # The baseline has no date; one before all others keeps groups free of nulls.
+    none = F.lit("0001-01-01").cast("date")
+    both = values(baseline, none).unionByName(values(current, F.col(date_col)))
+    both = both.select("*", F.when(F.col("date") == none, F.col("n")).otherwise(0).alias("base"))
+    ranged = in_ranges(both, "input", "v")
+    counted = with_running_totals(ranged, ["v"], {"base_upto": "base"}, by=("input",))
+    dated = with_running_totals(ranged, ["v"], {"upto": "n"}, by=("input", "date"))
+    # Rows of one value have the same baseline total; the baseline's own count tells what lies strictly below.
+    at = counted.groupBy("input", "v").agg(F.max("base_upto").alias("base_upto"), F.sum("base").alias("base_at"))
+    sizes = ranged.groupBy("input", "date").agg(F.sum("n").alias("requests"))
+    base_size = sizes.where(F.col("date") == none).select("input", F.col("requests").alias("base_size"))
+    gap = F.greatest(F.abs(F.col("base_upto") / F.col("base_size") - F.col("upto") / F.col("requests")),
+                     F.abs((F.col("base_upto") - F.col("base_at")) / F.col("base_size")
+                           - (F.col("upto") - F.col("n")) / F.col("requests")))
+    return (dated.where(F.col("date") != none).select("input", "date", "v", "n", "upto").join(at, ["input", "v"])
+                 .join(sizes, ["input", "date"]).join(base_size, "input", "left")
+                 .groupBy(F.col("date").alias(date_col), "input")
+                 .agg(F.max("requests").alias("requests"), F.max(gap).alias("drift")))
 
 
 RUN_SCHEMA = T.StructType([
@@ -249,7 +281,8 @@ def train_and_publish(archive: DataFrame, registry: ModelRegistry, name: str,
     """
     run = {"run_id": uuid.uuid4().hex, "model_name": name, "started_at": datetime.now(timezone.utc),
            "num_trees": params.num_trees, "max_depth": params.max_depth}
-    rows = training_rows(archive).persist(StorageLevel.MEMORY_AND_DISK)
+    # The payment id takes part in the split, not in the model.
+    rows = training_rows(archive, keep=("txn_id",)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         require_two_classes(label_counts(rows).collect())
         train, test = random_split(rows, params.train_fraction, params.split_seed)

@@ -142,3 +142,9 @@ def replay_decisions_with_model(spark: SparkSession, root: str) -> DataFrame:
     scorable = replayed.filter(~F.isnan("amount") & F.col("txn_hour").isNotNull() & F.col("origin_score").isNotNull())
     decided = D.apply_velocity_rule(M.score(model, scorable), DEFAULT_PROFILE.threshold)
     return decided.select("msg_id", "recent_count", "prediction", "fraud_alert", "reason")
+
+
+def model_input_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and model input, how far the accepted scoring requests lie from the data the model is trained on."""
+    accepted = R.accepted_requests(validated_requests(spark, root)).withColumn("request_date", F.to_date("received_at"))
+    return M.input_drift(training_rows(spark, root), accepted, "request_date")

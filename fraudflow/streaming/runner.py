@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -50,9 +51,10 @@ def raise_failure(queries: list[StreamingQuery]) -> None:
             raise error
 
 
-def last_emitted(updates: DataFrame, key: list[str], value_cols: list[str], order_col: str = "batch_id") -> DataFrame:
-    """Reduce update-mode output to the last value emitted per key (never sum the updates)."""
-    from pyspark.sql import functions as F
+def last_emitted(updates: DataFrame, key: list[str], value_cols: list[str], order_col: str = "written") -> DataFrame:
+    """Reduce update-mode output to the last value emitted per key (never sum the updates).
 
+    A query that begins anew numbers its batches from 0 again, so the time of writing decides, not the batch.
+    """
     best = F.max_by(F.struct(*value_cols), F.col(order_col))
     return updates.groupBy(*key).agg(best.alias("v")).select(*key, *[F.col(f"v.{c}").alias(c) for c in value_cols])

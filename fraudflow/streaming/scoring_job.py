@@ -124,7 +124,7 @@ def published_snapshots(updates: BatchTable, profile: VelocityProfile = DEFAULT_
     With ``first_slot``, only slots from there on are read (plus the earlier slots of its window,
     which the running sums need), so a long-running lookup reads a bounded span of history.
     """
-    rows = updates.read(keep_batch_id=True)
+    rows = updates.read(keep_order=True)
     if first_slot is not None:
         per_window = profile.window_seconds // profile.trigger_seconds
         rows = rows.filter(F.col("slot") >= F.lit(first_slot - per_window))

@@ -10,9 +10,11 @@ see a half-written store and applying the same snapshots twice changes nothing.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fraudflow.operators.velocity import latest_snapshots
 
@@ -40,12 +42,12 @@ def child_folders(spark: SparkSession, folder: str) -> list[str]:
 
 
 class BatchTable:
-    """Append-only table written by micro-batches: ``<path>/batch_id=<n>/attempt=<query>.<id>``.
+    """Append-only table written by micro-batches: ``<path>/batch_id=<n>/attempt=<query>.<microseconds>.<id>``.
 
     Each write goes to a fresh attempt folder and nothing is ever deleted. A batch is known by its number and
     the streaming query that wrote it; the query's id lives in its checkpoint. So a batch replayed after a
     failure finds its commit and writes nothing, while a query with a new checkpoint, whose numbers start at 0
-    again, adds its rows beside those already there. Attempts that never committed are ignored by readers.
+    again, adds its rows beside those already there. The time in a folder's name tells which came later. Attempts that never committed are ignored by readers.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -63,7 +65,7 @@ class BatchTable:
         if writer is None or writer not in known:
             folder = f"{self.path}/batch_id={batch_id}"
             for name in sorted(child_folders(self.spark, folder)):
-                query = name.removeprefix("attempt=").rpartition(".")[0]
+                query = name.removeprefix("attempt=").partition(".")[0]
                 if name.startswith("attempt=") and query not in known and committed(self.spark, f"{folder}/{name}"):
                     known[query] = f"{folder}/{name}"
         return known
@@ -78,19 +80,22 @@ class BatchTable:
         if self.batch_folder(batch_id) is not None:
             return False
         rows.write.mode("errorifexists").parquet(
-            f"{self.path}/batch_id={batch_id}/attempt={self._writer()}.{uuid.uuid4().hex}")
+            f"{self.path}/batch_id={batch_id}/attempt={self._writer()}.{time.time_ns() // 1000:020d}.{uuid.uuid4().hex}")
         return True
 
     def committed_folders(self) -> list[str]:
         return [folder for name in child_folders(self.spark, self.path) if name.startswith("batch_id=")
                 for folder in self.batch_folders(int(name.split("=", 1)[1])).values()]
 
-    def read(self, keep_batch_id: bool = False) -> DataFrame:
+    def read(self, keep_order: bool = False) -> DataFrame:
+        """All committed rows; with ``keep_order`` also their ``batch_id`` and ``written``, which rises from write to write
+        whichever query wrote."""
         folders = self.committed_folders()
         if not folders:
             raise FileNotFoundError(f"no committed batch under {self.path}")
-        df = self.spark.read.option("basePath", self.path).parquet(*folders).drop("attempt")
-        return df if keep_batch_id else df.drop("batch_id")
+        df = self.spark.read.option("basePath", self.path).parquet(*folders)
+        written = F.split(F.col("attempt").cast("string"), r"\.")[1]
+        return df.withColumn("written", written).drop("attempt") if keep_order else df.drop("attempt", "batch_id")
 
 
 class FeatureStore:

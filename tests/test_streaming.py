@@ -151,10 +151,10 @@ def test_replayed_batch_writes_nothing(spark, sf0001, tmp_path):
     publish = ij.snapshot_publisher(spark, paths, clock=lambda batch, batch_id: F.lit("2026-03-02 10:00:00").cast("timestamp"))
     updates = ingest.key_type_window_counts(spark, sf0001)
     publish(updates, 7)
-    first = rows_of(BatchTable(spark, paths.snapshots).read(keep_batch_id=True))
+    first = rows_of(BatchTable(spark, paths.snapshots).read(keep_order=True))
     store = rows_of(spark.read.parquet(f"{paths.store}/version=1"))
     publish(updates, 7)
-    assert rows_of(BatchTable(spark, paths.snapshots).read(keep_batch_id=True)) == first
+    assert rows_of(BatchTable(spark, paths.snapshots).read(keep_order=True)) == first
     assert rows_of(spark.read.parquet(f"{paths.store}/version=2")) == store
     assert sum(first.values()) == updates.count()
 
