@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fraudflow.config import ACTION_APPROVED, ACTION_BLOCKED, REASON_MODEL, REASON_VELOCITY
 from fraudflow.functions.text import normalize_action, normalize_reason
 from fraudflow.functions.time import MICROS, bucket_start, micros
+from fraudflow.operators.requests import REQUEST_FIELDS, stamp_event_time
 
 
 def stand_in_prediction(amount: Column | None = None, origin_score: Column | None = None) -> Column:
@@ -88,3 +89,27 @@ def undecided(validated_requests: DataFrame, log: DataFrame) -> DataFrame:
     """Requests without any decision row, with their validation flag."""
     return (validated_requests.join(log.select("request_id"), "request_id", "left_anti")
                               .select("request_id", "received_at", "accepted"))
+
+
+def policy_outcomes(decided: DataFrame, threshold: int = 10) -> DataFrame:
+    """Fraud and honest payments that each blocking policy stops: the model, the velocity rule, and either of them.
+
+    ``decided`` has ``prediction``, ``recent_count`` and ``is_fraud``. One pass counts all three policies; each has its row
+    even without payments.
+    """
+    model, velocity = F.col("prediction") == 1, F.col("recent_count") > threshold
+    policies = {"model": model, "velocity": velocity, "combined": model | velocity}
+    fraud = F.col("is_fraud") == 1
+    rows = F.array(*[F.struct(F.lit(name).alias("policy"), F.count(F.lit(1)).alias("payments"), F.count_if(fraud).alias("fraud"),
+                              F.count_if(blocks & fraud).alias("blocked_fraud"), F.count_if(blocks & ~fraud).alias("blocked_legit"))
+                     for name, blocks in policies.items()])
+    return decided.agg(rows.alias("rows")).select(F.inline("rows"))
+
+
+def unpublished_requests(accepted: DataFrame, log: DataFrame, payments: DataFrame) -> DataFrame:
+    """Decided requests whose payment message is not among ``payments``: their inputs and, as ``event_time``, the time
+    of publication, which is when they were decided."""
+    decided = log.groupBy("request_id").agg(F.min("decided_at").alias("decided_at"))
+    sent = stamp_event_time(accepted.join(decided, "request_id"), F.col("decided_at"))
+    fields = [*REQUEST_FIELDS, "event_time"]
+    return sent.select("request_id", *fields).join(payments.select(*fields), fields, "left_anti").select("request_id", *fields)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fraudflow.config import INGEST_REQUIRED, LATE_AFTER_SECONDS
 from fraudflow.functions import json as J
 from fraudflow.functions.fence import fence
-from fraudflow.functions.time import micros, parse_iso_instant, seconds_between
+from fraudflow.functions.time import format_iso_micros, micros, parse_iso_instant, seconds_between
 
 # Payment fields of a feed message, in archive column order, with how each is read from JSON.
 # Integers and the event-time text use Spark's typed JSON reader, which already rejects fractions,
@@ -155,3 +155,51 @@ def range_check_failures(valid: DataFrame, checks=RANGE_CHECKS) -> DataFrame:
     """
     failed = F.concat_ws(",", *[F.when(F.coalesce(cond(), F.lit(False)), F.lit(name)) for name, cond in checks])
     return valid.select("msg_id", failed.alias("failed_checks")).filter(F.col("failed_checks") != "")
+
+
+def reread_leniently(dead: DataFrame, text_col: str = "value", keep: tuple[str, ...] = ("msg_id",)) -> DataFrame:
+    """Read dead letters again: payment fields that are there but badly typed or named.
+
+    The payload may also be the only object of an array. A field that is missing takes the first name that differs in
+    case alone. Numbers also read from text, and integers from forms such as 3.0. Nothing is guessed: what still does
+    not read is null.
+    """
+    text = F.col(text_col)
+    one = F.from_json(text, "ARRAY<MAP<STRING, VARIANT>>")
+    fields = F.coalesce(F.from_json(text, "MAP<STRING, VARIANT>"), F.when(F.size(one) == 1, one[0]))
+    entries = dead.select(*keep, text_col, F.map_entries(fields).alias("_entries"))
+
+    def named(name: str) -> Column:
+        exact = F.filter("_entries", lambda e: e["key"] == name)
+        close = F.filter("_entries", lambda e: F.lower(e["key"]) == name)
+        return F.coalesce(F.get(exact, F.lit(0)), F.get(close, F.lit(0)))["value"]
+
+    names = [name for name, _ in PAYMENT_FIELDS]
+    values = entries.select(*keep, text_col, *[named(name).alias(f"_{name}") for name in names])
+    typed = values.select("*", *[J.json_type(F.col(f"_{name}")).alias(f"_{name}_type") for name in names])
+    texts = typed.select("*", *[F.when(F.col(f"_{name}_type") == "STRING", J.trim_space(F.col(f"_{name}").try_cast("string")))
+                                .alias(f"_{name}_text") for name in names])
+
+    def read(name: str, kind: str) -> Column:
+        value, json_type, trimmed = F.col(f"_{name}"), F.col(f"_{name}_type"), F.col(f"_{name}_text")
+        number = J.number_or_decimal_text(value, json_type, trimmed)
+        if kind == "number":
+            return number
+        if kind == "int":
+            return J.whole_int(number)
+        if kind == "bigint":
+            # Long ids do not fit a double: whole text and JSON integers are cast as they are.
+            whole = F.when(trimmed.rlike(r"^[+-]?[0-9]+(\.0*)?$"), F.split(trimmed, r"\.")[0].try_cast("bigint"))
+            near = F.when((number == F.floor(number)) & (F.abs(number) < 2 ** 53), number.cast("bigint"))
+            return F.coalesce(J.json_long(value), whole, F.when(json_type != "STRING", near))
+        string = F.when(json_type == "STRING", value.try_cast("string"))
+        return parse_iso_instant(string) if kind == "instant" else string
+
+    return fence(texts.select(*keep, text_col, *[read(name, kind).alias(name) for name, kind in PAYMENT_FIELDS]))
+
+
+def encode_payment() -> Column:
+    """A payment as the JSON message the feed carries; null fields are left out."""
+    fields = [format_iso_micros(F.col(name)).alias(name) if kind == "instant" else F.col(name) for name, kind in PAYMENT_FIELDS]
+    # JSON text writes numbers that are not finite in quotes, the feed as bare tokens.
+    return F.regexp_replace(F.to_json(F.struct(*fields)), r'^\{"amount":"(NaN|-?Infinity)"', r'{"amount":$1')

@@ -25,6 +25,8 @@ from pyspark.sql import types as T
 
 from fraudflow.config import DEFAULT_FOREST, MODEL_FEATURES, MODEL_LABEL, ForestParams
 from fraudflow.operators.totals import in_ranges, with_running_totals
+from fraudflow.session import materialize
+from fraudflow.streaming.store import claim
 
 TRAINING_COLUMNS = (*MODEL_FEATURES, MODEL_LABEL)
 
@@ -103,21 +105,21 @@ def feature_arrays(rows: DataFrame) -> DataFrame:
                                F.col(MODEL_LABEL).cast("double").alias("label")))
 
 
-def forest_pipeline(params: ForestParams = DEFAULT_FOREST) -> Pipeline:
+def forest_pipeline(params: ForestParams = DEFAULT_FOREST, features=MODEL_FEATURES) -> Pipeline:
     # cacheNodeIds and a larger node-statistics budget cut the passes over the data for deep trees;
     # they change how the forest is grown, not which forest is grown.
     forest = RandomForestClassifier(featuresCol="features", labelCol=MODEL_LABEL,
                                     numTrees=params.num_trees, maxDepth=params.max_depth, seed=params.seed,
                                     cacheNodeIds=True, maxMemoryInMB=1024)
-    return Pipeline(stages=[assembler(), forest])
+    return Pipeline(stages=[assembler(features), forest])
 
 
-def fit_forest(train: DataFrame, params: ForestParams = DEFAULT_FOREST) -> PipelineModel:
+def fit_forest(train: DataFrame, params: ForestParams = DEFAULT_FOREST, features=MODEL_FEATURES) -> PipelineModel:
     """Fit on a fixed number of partitions with sorted rows: the forest draws its samples per partition, so
     equal rows then give equal forests whatever the input's files and the cluster's cores."""
-    columns = [*MODEL_FEATURES, MODEL_LABEL]
+    columns = [*features, MODEL_LABEL]
     placed = train.select(*columns).repartition(FIT_PARTITIONS, *columns).sortWithinPartitions(*columns)
-    return forest_pipeline(params).fit(placed)
+    return forest_pipeline(params, features).fit(placed)
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -242,6 +244,13 @@ class ModelRegistry:
         top = versions.agg(F.max("version")).first()[0]
         return int(top or 0) + 1
 
+    def claim_version(self, name: str) -> int:
+        """The next version, reserved for this run: runs that finish together get different ones."""
+        version = self.next_version(name)
+        while not claim(self.spark, f"{self.root}/claims/{name}/{version}"):
+            version += 1
+        return version
+
     def publish(self, model: PipelineModel, run: dict) -> None:
         """Save the model as its version, then append its run row: a run row marks a complete model."""
         model.write().save(self.model_path(run["model_name"], run["version"]))
@@ -288,7 +297,7 @@ def train_and_publish(archive: DataFrame, registry: ModelRegistry, name: str,
         train, test = random_split(rows, params.train_fraction, params.split_seed)
         model = fit_forest(train, params)
         measured = {"train_rows": train.count(), "test_rows": test.count(),
-                    "pr_auc": float(evaluator_pr_auc(model, test)), "version": registry.next_version(name)}
+                    "pr_auc": float(evaluator_pr_auc(model, test)), "version": registry.claim_version(name)}
         registry.publish(model, run | measured)
         return run | measured
     except Exception:
@@ -298,6 +307,30 @@ def train_and_publish(archive: DataFrame, registry: ModelRegistry, name: str,
         rows.unpersist()
 
 
+def weekly_backtest(rows: DataFrame, params: ForestParams = DEFAULT_FOREST) -> DataFrame:
+    """Retrain week by week in time order: each week is scored by a forest fitted on all rows before it.
+
+    ``rows`` are training rows with their ``event_time``; weeks start on Monday 00:00 UTC. One row per week but the
+    first: ``week_start``, ``train_rows``, ``test_rows`` and ``pr_auc``, null if the week has no fraud or the rows before
+    it one label only. The rows are prepared once; every window reads the weeks it needs from there.
+    """
+    spark = rows.sparkSession
+    prepared = materialize(rows.select(F.to_date(F.date_trunc("week", "event_time")).alias("week_start"), *TRAINING_COLUMNS))
+    weeks = (prepared.groupBy("week_start").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(MODEL_LABEL) == 1).alias("fraud"))
+                     .orderBy("week_start").collect())
+    out, seen, fraud = [], 0, 0
+    for week in weeks:
+        if seen:
+            area = None
+            if week.fraud and 0 < fraud < seen:
+                model = fit_forest(prepared.filter(F.col("week_start") < F.lit(week.week_start)), params)
+                scored = score(model, prepared.filter(F.col("week_start") == F.lit(week.week_start)))
+                area = exact_pr_auc(scored, "probability").first()[0]
+            out.append((week.week_start, seen, week.n, area))
+        seen, fraud = seen + week.n, fraud + week.fraud
+    return spark.createDataFrame(out, "week_start date, train_rows long, test_rows long, pr_auc double")
+
+
 def latest_registered(runs: DataFrame) -> DataFrame:
     """Per model name, the finished run with the largest version: the one scoring loads."""
     finished = runs.filter((F.col("status") == "FINISHED") & F.col("version").isNotNull())

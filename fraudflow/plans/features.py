@@ -13,7 +13,7 @@ from fraudflow.operators.model import exact_pr_auc
 from fraudflow.plans.ingest import valid_feed_payments
 from fraudflow.session import materialize, prepare, work_path
 from fraudflow.sources.tables import PAYMENT_ARCHIVE, read_table
-from fraudflow.streaming.store import FeatureStore, BatchTable
+from fraudflow.streaming.store import FeatureStore, append_new
 
 
 def archive(spark: SparkSession, root: str) -> DataFrame:
@@ -29,11 +29,14 @@ def feature_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return vel.feature_snapshots(valid_feed_payments(spark, root), "key_type", DEFAULT_PROFILE)
 
 
-def publish_feature_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """Snapshots as the publisher writes them every 30 s, written to a snapshot table and read back."""
-    table = BatchTable(spark, work_path(spark, "feature_snapshots"))
-    table.write_batch(feature_snapshots(spark, root), batch_id=0)
-    return table.read()
+def publish_feature_snapshots(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Snapshots as the publisher writes them every 30 s, added to a snapshot table and read back.
+
+    ``table`` is a table to go on with: a snapshot that it holds already is not written again.
+    """
+    table = table or work_path(spark, "feature_snapshots")
+    append_new(feature_snapshots(spark, root), table, ["key_type", "published_at", "txn_count"])
+    return spark.read.parquet(table)
 
 
 def upsert_feature_store(spark: SparkSession, root: str) -> DataFrame:

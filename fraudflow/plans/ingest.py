@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from fraudflow.operators import ingest as ing
 from fraudflow.operators.velocity import window_counts
-from fraudflow.session import prepare, work_path
+from fraudflow.session import materialize, prepare, work_path
 from fraudflow.sources.tables import PAYMENT_FEED, read_table
+from fraudflow.streaming.store import append_new
 
 
 def feed(spark: SparkSession, root: str) -> DataFrame:
@@ -91,3 +92,18 @@ def dead_letter_rate_by_partition(spark: SparkSession, root: str) -> DataFrame:
                    .agg(F.count(F.lit(1)).alias("messages"),
                         F.count(F.when(F.col("is_bad"), 1)).alias("dead_letters"))
                    .withColumn("dead_letter_share", F.col("dead_letters") / F.col("messages")))
+
+
+def repair_dead_letters(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Read the dead letters again more leniently and send repaired payments back to the feed; returns them.
+
+    Messages go to ``<out>/feed``, each once however often the job runs, and the text of those that stay broken to
+    ``<out>/dead_letters``.
+    """
+    out = out or work_path(spark, "repaired_dead_letters")
+    reread = materialize(ing.reread_leniently(ing.dead_letters(routed_feed(spark, root))))
+    repaired = ing.flag_invalid(reread)
+    append_new(repaired.filter(~F.col("is_bad")).select("msg_id", ing.encode_payment().alias("message"))
+               .withColumnRenamed("message", "value"), f"{out}/feed", ["msg_id"])
+    append_new(repaired.filter("is_bad").select("msg_id", "value"), f"{out}/dead_letters", ["msg_id"])
+    return ing.valid_payments(repaired)

@@ -9,8 +9,10 @@ from fraudflow.config import DEFAULT_PROFILE
 from fraudflow.operators import cache as C
 from fraudflow.operators import decisions as D
 from fraudflow.operators import requests as R
-from fraudflow.session import prepare, work_path
+from fraudflow.plans.ingest import valid_feed_payments
+from fraudflow.session import materialize, prepare, work_path
 from fraudflow.sources.tables import CACHE_WRITES, DECISION_LOG, SCORE_REQUESTS, read_table
+from fraudflow.streaming.store import append_new
 
 # Instant at which the cache content is inspected by ``unexpired_features_as_of``.
 INSPECTION_INSTANT = "2026-03-09 12:00:00"
@@ -114,3 +116,13 @@ def served_count_mismatches(spark: SparkSession, root: str) -> DataFrame:
     return (served.join(logged, "request_id")
                   .filter(~F.col("logged_count").eqNullSafe(F.col("served_count")))
                   .select("request_id", "received_at", "key_type", "logged_count", "served_count", "lookup_status"))
+
+
+def republish_lost_requests(spark: SparkSession, root: str, feed_sink: str | None = None) -> DataFrame:
+    """Send decided requests that never reached the payment feed to it, each once however often the job runs; returns
+    them with their time of publication."""
+    accepted = R.accepted_requests(validated_requests(spark, root))
+    lost = materialize(D.unpublished_requests(accepted, decision_log(spark, root), valid_feed_payments(spark, root)))
+    append_new(R.encode_scored_events(lost, "event_time").select("request_id", "value"),
+               feed_sink or work_path(spark, "republished_requests"), ["request_id"])
+    return lost

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fraudflow.config import DEFAULT_PROFILE, MODEL_NAME
 from fraudflow.operators.cache import parse_cache_writes
@@ -15,11 +16,13 @@ from fraudflow.session import prepare, work_path
 from fraudflow.sources.replay import land_in_order
 from fraudflow.sources.tables import (ARCHIVE_SCHEMA, CACHE_WRITES, DECISION_LOG, FEED_SCHEMA, PAYMENT_FEED,
                                       SCORE_REQUESTS, read_table, stream_folder, stream_table)
+from fraudflow.streaming import account_features as af
+from fraudflow.streaming import closed_loop as cl
 from fraudflow.streaming import ingest_job as ij
 from fraudflow.streaming import monitors as mon
 from fraudflow.streaming import scoring_job as sj
 from fraudflow.streaming.runner import await_all
-from fraudflow.streaming.store import BatchTable, FeatureStore
+from fraudflow.streaming.store import BatchTable, BucketStore, FeatureStore
 
 
 def _feed_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -148,3 +151,47 @@ def stream_score_requests(spark: SparkSession, root: str) -> DataFrame:
     requests = stream_table(spark, root, SCORE_REQUESTS)
     await_all([sj.start_scoring(spark, requests, lambda: writes, model, paths, available_now=True)])
     return BatchTable(spark, paths.decisions).read().select(*sj.DECISION_COLUMNS)
+
+
+def closed_loop_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Run ingest and scoring as one loop: every accepted request becomes a payment that later requests' counts
+    include; returns the decisions."""
+    prepare(spark)
+    _, model = trained_registry(spark, root).load_latest(MODEL_NAME)
+    paths = cl.LoopPaths(work_path(spark, "closed_loop"))
+    cl.run_closed_loop(spark, lambda: stream_table(spark, root, PAYMENT_FEED),
+                       lambda: stream_table(spark, root, SCORE_REQUESTS), model, paths)
+    return BatchTable(spark, paths.decisions).read().select(
+        "request_id", "key_type", "recent_count", "fraud_alert", "action", "reason")
+
+
+def stream_account_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per account, payments and distinct payee keys of its newest five-minute window, kept in a bucketed store while
+    the feed streams in; returns the store."""
+    base = work_path(spark, "account_features")
+    store = BucketStore(spark, f"{base}/store", "account_id")
+    await_all([af.start_account_features(spark, _feed_stream(spark, root), store, f"{base}/_checkpoint", available_now=True)])
+    return af.account_features(store)
+
+
+# Broker time from which ``ingest_from_start_offsets`` replays the feed.
+REPLAY_START = "2026-03-09 00:00:00"
+
+
+def ingest_from_start_offsets(spark: SparkSession, root: str) -> DataFrame:
+    """Start a fresh ingest job at the first message of every feed partition since a given time; returns its archive
+    with the position of each row."""
+    paths = ij.IngestPaths(work_path(spark, "replayed_ingest"))
+    positions = ij.positions_at(read_table(prepare(spark), root, PAYMENT_FEED), REPLAY_START)
+    keep = ("msg_id", "feed_partition")
+    await_all(ij.start_ingest(spark, _feed_stream(spark, root), paths, positions=positions, keep=keep, available_now=True))
+    schema = StructType([*FEED_SCHEMA.fields[:2], *ARCHIVE_SCHEMA.fields])
+    return spark.read.schema(schema).parquet(paths.archive).select(*keep, *PAYMENT_COLUMNS)
+
+
+def stream_trailing_distinct_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Per payment, the distinct payee keys its account used in the five minutes before it, counted as payments stream
+    in; late ones are left out."""
+    base = work_path(spark, "trailing_keys")
+    await_all([af.start_trailing_distinct_keys(spark, _feed_stream(spark, root), base, available_now=True)])
+    return mon.final_updates(spark, f"{base}/counts", ["msg_id", "account_id", "event_time"], ["distinct_keys"])

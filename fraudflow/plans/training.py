@@ -3,6 +3,8 @@ model-based decisions over requests and over replayed history."""
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,9 @@ from fraudflow.operators import requests as R
 from fraudflow.operators import velocity as vel
 from fraudflow.plans.ingest import valid_feed_payments
 from fraudflow.plans.serving import looked_up_requests, validated_requests
-from fraudflow.session import materialize, prepare, work_path
+from fraudflow.session import kept_path, materialize, prepare, work_path
 from fraudflow.sources.tables import MODEL_RUNS, PAYMENT_ARCHIVE, read_table
+from fraudflow.streaming.store import make_folder
 
 
 def archive(spark: SparkSession, root: str) -> DataFrame:
@@ -73,25 +76,35 @@ def model_quality_regressions(spark: SparkSession, root: str) -> DataFrame:
     return M.quality_regressions(model_runs(spark, root))
 
 
-# Per data folder, the registry that the nightly job of this process wrote last.
-_registries: dict[str, str] = {}
+def _nightly_run(spark: SparkSession, root: str, runs: DataFrame) -> tuple[M.ModelRegistry, dict]:
+    """Train on the archive under ``root`` into a new registry that continues ``runs``, and note the registry where
+    scoring jobs of any process look for it."""
+    registry = M.ModelRegistry(spark, work_path(spark, "registry"), history=runs)
+    run = M.train_and_publish(archive(spark, root), registry, MODEL_NAME, DEFAULT_FOREST)
+    (spark.createDataFrame([(registry.root, time.time_ns())], REGISTRIES).coalesce(1)
+          .write.mode("append").parquet(kept_path(spark, "registries", root)))
+    return registry, run
+
+
+# Registries written for one folder of tables, and when.
+REGISTRIES = "registry string, written long"
 
 
 def nightly_fraud_training(spark: SparkSession, root: str) -> DataFrame:
     """Fit the forest on the whole archive, measure holdout PR-AUC, publish the next version."""
-    path = work_path(spark, "registry")
-    registry = M.ModelRegistry(spark, path, history=model_runs(spark, root))
-    run = M.train_and_publish(archive(spark, root), registry, MODEL_NAME, DEFAULT_FOREST)
-    _registries[root] = path
+    _, run = _nightly_run(spark, root, model_runs(spark, root))
     return spark.createDataFrame([run], M.RUN_SCHEMA).select(
         "model_name", "version", "num_trees", "max_depth", "train_rows", "test_rows", "pr_auc")
 
 
 def trained_registry(spark: SparkSession, root: str) -> M.ModelRegistry:
     """The registry with the model that the nightly job saved last; without one, the job runs first."""
-    if root not in _registries or M.ModelRegistry(spark, _registries[root]).latest_version(MODEL_NAME) is None:
+    notes = kept_path(spark, "registries", root)
+    make_folder(spark, notes)
+    newest = lambda: spark.read.schema(REGISTRIES).parquet(notes).agg(F.max_by("registry", "written")).first()[0]
+    if newest() is None:
         nightly_fraud_training(spark, root)
-    return M.ModelRegistry(spark, _registries[root], history=model_runs(spark, root))
+    return M.ModelRegistry(spark, newest(), history=model_runs(spark, root))
 
 
 def score_holdout(spark: SparkSession, root: str) -> DataFrame:
@@ -148,3 +161,42 @@ def model_input_drift(spark: SparkSession, root: str) -> DataFrame:
     """Per day and model input, how far the accepted scoring requests lie from the data the model is trained on."""
     accepted = R.accepted_requests(validated_requests(spark, root)).withColumn("request_date", F.to_date("received_at"))
     return M.input_drift(training_rows(spark, root), accepted, "request_date")
+
+
+def record_training_run(spark: SparkSession, root: str, runs: DataFrame | None = None) -> DataFrame:
+    """Run the nightly training once and return the run table with it: every earlier run unchanged and one row more.
+
+    ``runs`` are the earlier runs, by default those of the folder.
+    """
+    runs = model_runs(spark, root) if runs is None else runs
+    registry, _ = _nightly_run(spark, root, runs)
+    return runs.unionByName(registry.runs().select(*runs.columns))
+
+
+def weekly_retraining_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """For each week of history, the PR-AUC of a forest trained on everything before it."""
+    return M.weekly_backtest(M.training_rows(archive(spark, root), keep=("event_time",)))
+
+
+def decision_policy_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """What the model alone, the velocity rule alone and both together would have blocked of the labelled live
+    payments."""
+    labels = valid_feed_payments(spark, root).filter(F.col("is_fraud").isin(0, 1)).select("msg_id", "is_fraud")
+    return D.policy_outcomes(replay_decisions_with_model(spark, root).join(labels, "msg_id"))
+
+
+def velocity_feature_training(spark: SparkSession, root: str) -> DataFrame:
+    """Compare the holdout PR-AUC of the forest with and without the replayed velocity count as a fifth input."""
+    rows = training_rows_with_velocity(spark, root)
+    split = materialize(rows.withColumn("side", M.hash_side(F.col("txn_id"), int(DEFAULT_FOREST.train_fraction * 100))))
+    train, test = (split.filter(F.col("side") == side) for side in ("train", "test"))
+    M.require_two_classes(M.label_counts(train).collect())
+    sizes = train.count(), test.count()
+    areas = {}
+    for name, features in (("base", M.MODEL_FEATURES), ("velocity", (*M.MODEL_FEATURES, "recent_count"))):
+        model = M.fit_forest(train, DEFAULT_FOREST, features)
+        areas[name] = len(features), M.exact_pr_auc(M.score(model, test), "probability").first()[0]
+    base = areas["base"][1]
+    out = [(name, count, *sizes, area, None if area is None else area - base) for name, (count, area) in areas.items()]
+    return spark.createDataFrame(out, "model string, feature_count int, train_rows long, test_rows long, pr_auc double, "
+                                      "pr_auc_gain double")

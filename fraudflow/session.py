@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -70,6 +71,11 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/fraudflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def kept_path(spark: SparkSession, name: str, root: str) -> str:
+    """A folder under the checkpoint root that all runs over the tables in ``root`` share."""
+    return f"{checkpoint_root(spark)}/fraudflow/kept/{name}-{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def materialize(df):
     """Write ``df`` to the shared checkpoint folder and read it back with its lineage cut.
 

@@ -24,7 +24,7 @@ from fraudflow.functions.text import feature_key
 from fraudflow.operators.ingest import PAYMENT_COLUMNS, dead_letters, route_feed, valid_payments
 from fraudflow.operators.velocity import window_counts
 from fraudflow.streaming.runner import with_trigger
-from fraudflow.streaming.store import FeatureStore, BatchTable
+from fraudflow.streaming.store import BatchTable, FeatureStore, committed
 
 
 @dataclass(frozen=True)
@@ -106,9 +106,9 @@ def start_dead_letters(routed: DataFrame, paths: IngestPaths, available_now: boo
 
 
 def start_archive(routed: DataFrame, paths: IngestPaths, interval: str = "10 seconds",
-                  available_now: bool = False) -> StreamingQuery:
-    """Append valid payments, in archive column order, to the Parquet history."""
-    valid = valid_payments(routed).select(*PAYMENT_COLUMNS)
+                  available_now: bool = False, keep: tuple[str, ...] = ()) -> StreamingQuery:
+    """Append valid payments, in archive column order, to the Parquet history, after the columns ``keep``."""
+    valid = valid_payments(routed, keep=keep).select(*keep, *PAYMENT_COLUMNS)
     writer = (valid.writeStream.format("parquet").outputMode("append")
                    .option("path", paths.archive)
                    .option("checkpointLocation", paths.checkpoint("archive")))
@@ -134,18 +134,45 @@ def start_features(spark: SparkSession, routed: DataFrame, paths: IngestPaths,
     return with_trigger(writer, interval, available_now).start()
 
 
+def positions_at(feed: DataFrame, start: str) -> dict[int, int]:
+    """Per feed partition, the first message that the broker accepted at or after ``start``."""
+    since = feed.filter(F.col("broker_time") >= F.lit(start).cast("timestamp"))
+    return {r.feed_partition: r.first_id for r in since.groupBy("feed_partition").agg(F.min("msg_id").alias("first_id")).collect()}
+
+
+def from_positions(spark: SparkSession, raw: DataFrame, paths: IngestPaths, positions: dict[int, int]) -> DataFrame:
+    """The messages of ``raw`` from each partition's starting position on; partitions without one give nothing.
+
+    The positions of a job's first start are stored beside its checkpoints. A restart goes on with those, whatever it
+    is given, so no message is skipped or read that the first start had not chosen.
+    """
+    stored = f"{paths.root}/_checkpoints/start_positions"
+    if not committed(spark, stored):
+        spark.createDataFrame(list(positions.items()), "feed_partition int, first_id long").coalesce(1).write.parquet(stored)
+    first = F.lit(None).cast("long")
+    for row in spark.read.parquet(stored).collect():  # one row a partition of the topic
+        first = F.when(F.col("feed_partition") == row.feed_partition, F.lit(row.first_id)).otherwise(first)
+    return raw.filter(F.col("msg_id") >= first)
+
+
 def start_ingest(spark: SparkSession, raw: DataFrame, paths: IngestPaths, *,
+                 positions: dict[int, int] | None = None, keep: tuple[str, ...] = (),
                  profile: VelocityProfile = DEFAULT_PROFILE, available_now: bool = False,
                  dead_letter_format: str = "parquet", dead_letter_options: dict | None = None,
                  clock: Callable[[DataFrame, int], Column] = processing_clock) -> list[StreamingQuery]:
     """Start the three ingest queries over one raw stream of ``msg_id, value`` messages.
 
+    ``positions`` are the starting positions of a fresh job (see :func:`from_positions`); the archive begins with the
+    message columns ``keep``.
+
     Each query reads the source on its own (so each can recover on its own); run them until any
     stops with :func:`fraudflow.streaming.runner.await_any_then_stop`.
     """
+    if positions is not None:
+        raw = from_positions(spark, raw, paths, positions)
     return [
         start_dead_letters(route_feed(raw), paths, available_now, dead_letter_format, dead_letter_options),
-        start_archive(route_feed(raw, with_text=False), paths, available_now=available_now),
+        start_archive(route_feed(raw, keep=keep, with_text=False), paths, available_now=available_now, keep=keep),
         start_features(spark, route_feed(raw, with_text=False), paths, profile, available_now=available_now,
                        clock=clock),
     ]

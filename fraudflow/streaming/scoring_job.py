@@ -132,6 +132,18 @@ def published_snapshots(updates: BatchTable, profile: VelocityProfile = DEFAULT_
     return vel.running_snapshots(slots, "key_type", profile)
 
 
+def served_counts(accepted: DataFrame, updates: BatchTable, profile: VelocityProfile = DEFAULT_PROFILE) -> DataFrame | None:
+    """Adds ``recent_count``, the newest unexpired snapshot published before each request's arrival; None without
+    requests."""
+    step = profile.trigger_seconds * MICROS
+    earliest = accepted.agg(F.min(micros(F.col("received_at")))).first()[0]
+    if earliest is None:
+        return None
+    # A snapshot older than the TTL before the first request can serve none of them.
+    first_slot = (earliest - profile.ttl_seconds * MICROS) // step - 1
+    return vel.replay_against(accepted, published_snapshots(updates, profile, first_slot), "key_type", profile, "received_at")
+
+
 def start_live_lookup(spark: SparkSession, requests_stream: DataFrame, updates_path: str, out_path: str,
                       checkpoint: str, profile: VelocityProfile = DEFAULT_PROFILE,
                       available_now: bool = False) -> StreamingQuery:
@@ -139,19 +151,12 @@ def start_live_lookup(spark: SparkSession, requests_stream: DataFrame, updates_p
     the snapshots another query keeps publishing to ``updates_path``."""
     table = BatchTable(spark, out_path)
     updates = BatchTable(spark, updates_path)
-    step = profile.trigger_seconds * MICROS
 
     def lookup(batch: DataFrame, batch_id: int) -> None:
-        accepted = validate_requests(batch).filter(F.col("accepted"))
-        earliest = accepted.agg(F.min(micros(F.col("received_at")))).first()[0]
-        if earliest is None:
-            return
-        # A snapshot older than the TTL before the batch's first request can serve none of them.
-        first_slot = (earliest - profile.ttl_seconds * MICROS) // step - 1
-        snaps = published_snapshots(updates, profile, first_slot)
-        served = vel.replay_against(accepted.select("request_id", "key_type", "received_at"), snaps,
-                                     "key_type", profile, "received_at")
-        table.write_batch(served.select("request_id", "key_type", "received_at", "recent_count"), batch_id)
+        accepted = validate_requests(batch).filter(F.col("accepted")).select("request_id", "key_type", "received_at")
+        served = served_counts(accepted, updates, profile)
+        if served is not None:
+            table.write_batch(served.select("request_id", "key_type", "received_at", "recent_count"), batch_id)
 
     writer = requests_stream.writeStream.foreachBatch(lookup).option("checkpointLocation", checkpoint)
     return with_trigger(writer, None, available_now).start()

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,30 @@ def child_folders(spark: SparkSession, folder: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
 
 
+def writing_query(spark: SparkSession) -> str:
+    """The id of the streaming query whose micro-batch is being written; ``batch`` outside of streams."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make an empty folder unless it exists, so that a stream can wait for its first file."""
+    fs, folder = _fs(spark, path)
+    fs.mkdirs(folder)
+
+
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; of several callers only the first is told that it did."""
+    fs, file = _fs(spark, path)
+    return fs.createNewFile(file)
+
+
+def append_new(rows: DataFrame, path: str, key: list[str]) -> None:
+    """Append those rows to a Parquet table whose ``key`` it does not hold yet, so a repeated run adds nothing."""
+    make_folder(rows.sparkSession, path)
+    known = rows.sparkSession.read.schema(rows.schema).parquet(path).select(*key)
+    rows.join(known, key, "left_anti").select(*rows.columns).write.mode("append").parquet(path)
+
+
 class BatchTable:
     """Append-only table written by micro-batches: ``<path>/batch_id=<n>/attempt=<query>.<microseconds>.<id>``.
 
@@ -54,10 +79,6 @@ class BatchTable:
         self.spark, self.path = spark, path.rstrip("/")
         self._committed: dict[int, dict[str, str]] = {}
 
-    def _writer(self) -> str:
-        """The id of the streaming query whose micro-batch is being written; ``batch`` outside of streams."""
-        return self.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
-
     def batch_folders(self, batch_id: int, writer: str | None = None) -> dict[str, str]:
         """The committed folder of a batch per query. It never changes, so a ``writer`` already known is not
         looked up again."""
@@ -72,7 +93,7 @@ class BatchTable:
 
     def batch_folder(self, batch_id: int) -> str | None:
         """The committed folder of a batch of the query that asks, or None."""
-        writer = self._writer()
+        writer = writing_query(self.spark)
         return self.batch_folders(batch_id, writer).get(writer)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> bool:
@@ -80,7 +101,7 @@ class BatchTable:
         if self.batch_folder(batch_id) is not None:
             return False
         rows.write.mode("errorifexists").parquet(
-            f"{self.path}/batch_id={batch_id}/attempt={self._writer()}.{time.time_ns() // 1000:020d}.{uuid.uuid4().hex}")
+            f"{self.path}/batch_id={batch_id}/attempt={writing_query(self.spark)}.{time.time_ns() // 1000:020d}.{uuid.uuid4().hex}")
         return True
 
     def committed_folders(self) -> list[str]:
@@ -125,3 +146,55 @@ class FeatureStore:
         version = (versions[-1] + 1) if versions else 1
         latest_snapshots(merged, self.key).write.mode("errorifexists").parquet(f"{self.path}/version={version}")
         return version
+
+
+class BucketStore:
+    """Rows per key in hashed buckets, so that an update rewrites only buckets with changed keys.
+
+    A batch writes new files for its buckets under ``<path>/data/commit=<n>`` and then a row per bucket to
+    ``<path>/commits/commit=<n>``, which names the commit that holds each bucket's rows, and one per streaming query with
+    its last batch. Readers take the newest complete commit. A batch that was taken in before changes nothing. Only one
+    query may write at a time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = 64):
+        self.spark, self.path, self.key, self.buckets = spark, path.rstrip("/"), key, buckets
+
+    def _newest(self) -> tuple[int, dict[int, int], dict[str, int]]:
+        """Number of the newest commit, the commit of each bucket, and the last batch taken in from each query."""
+        done = sorted((int(name.removeprefix("commit=")) for name in child_folders(self.spark, f"{self.path}/commits")),
+                      reverse=True)
+        for number in done:
+            if committed(self.spark, f"{self.path}/commits/commit={number}"):
+                rows = self.spark.read.parquet(f"{self.path}/commits/commit={number}").collect()  # a row a bucket and query
+                return (number, {r.bucket: r.held_by for r in rows if r.bucket is not None},
+                        {r.writer: r.batch_id for r in rows if r.writer is not None})
+        return -1, {}, {}
+
+    def _rows(self, held: dict[int, int]) -> DataFrame | None:
+        files = [f"{self.path}/data/commit={number}/bucket={bucket}" for bucket, number in held.items()]
+        return self.spark.read.parquet(*files) if files else None
+
+    def read(self) -> DataFrame | None:
+        return self._rows(self._newest()[1])
+
+    def update(self, changes: DataFrame, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Add ``changes`` to the rows of their buckets and store what ``merge`` makes of both."""
+        number, held, taken = self._newest()
+        writer = writing_query(self.spark)
+        if batch_id <= taken.get(writer, -1):
+            return
+        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+        touched = [row[0] for row in changes.select(bucket).distinct().collect()]  # at most one number a bucket
+        if not touched:
+            return
+        before = self._rows({b: held[b] for b in touched if b in held})
+        merged = merge(changes if before is None else before.unionByName(changes))
+        # A crashed attempt may have left files under the next number; take the first one that is free.
+        number = 1 + max([number, *(int(name.removeprefix("commit=")) for name in child_folders(self.spark, f"{self.path}/data"))])
+        (merged.withColumn("bucket", bucket).repartition("bucket")
+               .write.partitionBy("bucket").parquet(f"{self.path}/data/commit={number}"))
+        rows = [(b, n, None, None) for b, n in (held | dict.fromkeys(touched, number)).items()]
+        rows += [(None, None, query, batch) for query, batch in (taken | {writer: batch_id}).items()]
+        (self.spark.createDataFrame(rows, "bucket int, held_by long, writer string, batch_id long").coalesce(1)
+             .write.parquet(f"{self.path}/commits/commit={number}"))
