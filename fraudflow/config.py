@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-# Feature-store key of the five-minute count of one key type; '{}' is the key type.
-FEATURE_KEY_TEMPLATE = "feature_store:tipo_chave:{}:qtd_5min"
+# Feature-store key of the five-minute count of one key type: prefix, key type, suffix.
 FEATURE_KEY_PREFIX = "feature_store:tipo_chave:"
 FEATURE_KEY_SUFFIX = ":qtd_5min"
 

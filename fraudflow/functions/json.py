@@ -48,11 +48,6 @@ def json_double(value: Column) -> Column:
     return F.when(is_json_number(value), value.try_cast("double"))
 
 
-def json_int(value: Column) -> Column:
-    """A JSON integer within 32-bit range; null for fractions, overflow, strings and other types."""
-    return F.when(is_json_integer(value), value.try_cast("int"))
-
-
 def json_long(value: Column) -> Column:
     """A JSON integer within 64-bit range; null otherwise."""
     return F.when(is_json_integer(value), value.try_cast("bigint"))

@@ -46,11 +46,6 @@ def _read_field(value: Column, kind: str) -> Column:
     return value
 
 
-def decode_messages(raw: DataFrame, value_col: str = "value", text_col: str = "text") -> DataFrame:
-    """Decode message bytes as UTF-8 text; a null value stays null."""
-    return raw.withColumn(text_col, F.col(value_col).cast("string"))
-
-
 def parse_payments(raw: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ("msg_id",),
                    with_text: bool = True) -> DataFrame:
     """Parse each feed message into payment fields, keeping the decoded text beside them.
