@@ -41,6 +41,11 @@ MORE_NOTICES = [
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy", 6),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification", 6),
     Notice("cc-by", "creative commons attribution", 3),
+    Notice("cc-by-nc", "creative commons attribution noncommercial", 3),
+    Notice("cc-by-nc", "creative commons attribution non commercial", 3),
+    Notice("cc-by-sa", "creative commons attribution sharealike", 3),
+    Notice("cc-by-sa", "creative commons attribution share alike", 3),
+    Notice("cc-by-nd", "creative commons attribution noderivatives", 3),
 ]
 
 # Word characters: digits, lower-case letters and everything beyond ASCII; the rest separates words.
@@ -82,7 +87,8 @@ def pieces(notice: Notice) -> list[tuple[int, bytes]]:
 
 def search_notices(data: bytes, notices: list[Notice]) -> list[tuple[int, int, int]]:
     """Notices in normal words: (start of the first word, index of the notice, edits), by start. A phrase that
-    stands there word for word has no edits."""
+    stands there word for word has no edits. Where a phrase goes on as a longer one, only the longer one counts: it may
+    allow less."""
     found: dict[tuple[int, int], int] = {}
     for n, notice in enumerate(notices):
         found.update(((at + 1, n), 0) for at in places(data, f" {notice.phrase} ".encode()))
@@ -103,7 +109,10 @@ def search_notices(data: bytes, notices: list[Notice]) -> list[tuple[int, int, i
                 start = match.start() + (data[match.start()] == 0x20)
                 found.setdefault((data.rfind(b" ", 0, start) + 1, n), max(sum(match.fuzzy_counts), 1))
                 done = match.end()
-    return sorted((start, n, edits) for (start, n), edits in found.items())
+    longer = {n: [m for m, other in enumerate(notices) if other.phrase.startswith(f"{notice.phrase} ")]
+              for n, notice in enumerate(notices)}
+    return sorted((start, n, edits) for (start, n), edits in found.items()
+                  if not any((start, m) in found for m in longer[n]))
 
 
 def find_notices(docs: DataFrame, keep: list[str], text: str = "text",

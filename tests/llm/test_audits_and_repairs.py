@@ -13,7 +13,7 @@ import numpy as np
 import tiktoken
 from pyspark.sql import functions as F
 
-from fraudflow.llm import benchmarks, bpe, conversations, interactions, jaccard, revisits
+from fraudflow.llm import benchmarks, bpe, conversations, interactions, jaccard, licenses, revisits
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -189,3 +189,11 @@ def test_long_words_are_encoded_whole(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     for row in bpe.encode_texts(docs, ["doc_id"], path).collect():
         assert np.frombuffer(row.token_ids, "<u4").tolist() == plain.encode_ordinary(texts[row.doc_id])
+
+
+def test_longer_licence_notices_win(spark):
+    notices = {"Creative Commons Attribution-NonCommercial 4.0": "cc-by-nc", "creative commons attributon 4.0": "cc-by",
+               "a Creative Commons Attribution Share-Alike text": "cc-by-sa", "Creative Commons Attribution, non commercal": "cc-by-nc",
+               "creative commons attribution and creative commons attribution-noderivatives": "cc-by,cc-by-nd"}
+    docs = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
+    assert [row.labels for row in licenses.notice_digest(docs).orderBy("doc_id").collect()] == list(notices.values())
