@@ -32,3 +32,23 @@ def with_running_totals(ranged: DataFrame, order: list, totals: dict[str, str],
     added = ranged.select("*", *[F.sum(column).over(within).alias(name) for name, column in totals.items()])
     return added.join(before, ["_range", *by]).select(
         *ranged.columns, *[(F.col(name) + F.col(f"_{name}")).alias(name) for name in totals])
+
+
+def with_history(ranged: DataFrame, order: str, by: tuple[str, ...], totals: dict[str, str], newest: str) -> DataFrame:
+    """Adds sums over the rows of the same group strictly before the current one, and the last ``order`` among them as
+    ``newest`` (null without any).
+
+    ``ranged`` comes from :func:`in_ranges` over ``by`` and the whole-number column ``order``; groups have no nulls.
+    """
+    within = Window.partitionBy("_range", *by).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranged.groupBy("_range", *by).agg(F.max(order).alias(f"_{newest}"),
+                                             *[F.sum(column).alias(f"_{name}") for name, column in totals.items()])
+    before = sums.select("_range", *by, F.max(f"_{newest}").over(earlier).alias(f"_{newest}"),
+                         *[F.sum(f"_{name}").over(earlier).alias(f"_{name}") for name in totals])
+    added = ranged.select("*", F.max(order).over(within).alias(newest),
+                          *[F.sum(column).over(within).alias(name) for name, column in totals.items()])
+    none = F.lit(0)
+    return added.join(before, ["_range", *by]).select(
+        *ranged.columns, F.coalesce(newest, f"_{newest}").alias(newest),
+        *[(F.coalesce(name, none) + F.coalesce(f"_{name}", none)).alias(name) for name in totals])

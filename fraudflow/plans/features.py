@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudflow.config import DEFAULT_PROFILE, SCALED_PROFILE
+from fraudflow.operators import accounts as acc
 from fraudflow.operators import distinct_keys as dk
 from fraudflow.operators import velocity as vel
 from fraudflow.operators.model import exact_pr_auc
@@ -117,3 +118,19 @@ def distinct_keys_per_account(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_keys_per_account(spark: SparkSession, root: str) -> DataFrame:
     """HyperLogLog estimate of distinct payee keys per account and five-minute window."""
     return dk.approx_distinct_keys(_keyed_payments(spark, root), window_seconds=300)
+
+
+def account_history_features(spark: SparkSession, root: str) -> DataFrame:
+    """What the account of every archived payment had done before it: the customer context of a payment."""
+    return acc.account_history(archive(spark, root))
+
+
+def fraud_rings(spark: SparkSession, root: str, members: str | None = None) -> DataFrame:
+    """Groups of accounts tied together by the payees of their fraudulent payments, with size and loss.
+
+    The accounts of every ring are written to the new table ``members``.
+    """
+    members = members or work_path(spark, "fraud_ring_members")
+    payments = materialize(acc.ring_payments(archive(spark, root)))
+    acc.ring_members(payments).write.parquet(members)
+    return acc.ring_summary(payments, spark.read.parquet(members))

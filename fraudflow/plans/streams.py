@@ -21,6 +21,7 @@ from fraudflow.streaming import closed_loop as cl
 from fraudflow.streaming import ingest_job as ij
 from fraudflow.streaming import monitors as mon
 from fraudflow.streaming import scoring_job as sj
+from fraudflow.streaming import single_ingest as si
 from fraudflow.streaming.runner import await_all
 from fraudflow.streaming.store import BatchTable, BucketStore, FeatureStore
 
@@ -195,3 +196,10 @@ def stream_trailing_distinct_keys(spark: SparkSession, root: str) -> DataFrame:
     base = work_path(spark, "trailing_keys")
     await_all([af.start_trailing_distinct_keys(spark, _feed_stream(spark, root), base, available_now=True)])
     return mon.final_updates(spark, f"{base}/counts", ["msg_id", "account_id", "event_time"], ["distinct_keys"])
+
+
+def ingest_without_resent_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the feed taking each payment once, however often its message was sent; returns the archive."""
+    paths = ij.IngestPaths(work_path(spark, "single_ingest"))
+    await_all(si.start_single_ingest(spark, _feed_stream(spark, root), paths, available_now=True))
+    return BatchTable(spark, paths.archive).read().select("msg_id", *PAYMENT_COLUMNS)

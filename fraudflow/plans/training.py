@@ -12,6 +12,7 @@ from fraudflow.config import DEFAULT_FOREST, DEFAULT_PROFILE, MODEL_NAME
 from fraudflow.operators import decisions as D
 from fraudflow.operators import model as M
 from fraudflow.operators import requests as R
+from fraudflow.operators import tuning
 from fraudflow.operators import velocity as vel
 from fraudflow.plans.ingest import valid_feed_payments
 from fraudflow.plans.serving import looked_up_requests, validated_requests
@@ -200,3 +201,10 @@ def velocity_feature_training(spark: SparkSession, root: str) -> DataFrame:
     out = [(name, count, *sizes, area, None if area is None else area - base) for name, (count, area) in areas.items()]
     return spark.createDataFrame(out, "model string, feature_count int, train_rows long, test_rows long, pr_auc double, "
                                       "pr_auc_gain double")
+
+
+def tune_fraud_forest(spark: SparkSession, root: str, runs: str | None = None) -> DataFrame:
+    """Choose the forest's tree count and depth by cross-validation on the train side and measure the choice on the
+    holdout. Every combination is recorded in the run table of the registry folder ``runs``."""
+    registry = M.ModelRegistry(spark, runs or work_path(spark, "tuning"))
+    return tuning.tune_forest(holdout_split(spark, root), registry, f"{MODEL_NAME}_tuning")
