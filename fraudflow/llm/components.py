@@ -4,37 +4,14 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fraudflow.llm.stage import staged
+from fraudflow.operators import components
 
 
 def connected(links: DataFrame) -> DataFrame:
-    """One row per node that has links to others: ``node`` and ``root``, the least node it is connected to.
-
-    ``links`` has columns ``a`` and ``b``. Each round ties every node's larger neighbours to its least one, then
-    every node and its smaller neighbours to theirs; a few rounds turn every component into a star. Rounds work
-    on links alone, so no component is ever gathered in one place, and each is a table in the shared folder.
-    """
-    links = staged(_ordered(links), "links")
-    seen = None
-    while True:
-        both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-        larger = _ordered(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")))
-        least = larger.groupBy("a").agg(F.min("b").alias("least"))
-        links = staged(_ordered(larger.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-                                .unionAll(least.toDF("a", "b"))), "links")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == seen:
-            return links.toDF("node", "root")
-        seen = now
-
-
-def _ordered(links: DataFrame) -> DataFrame:
-    """Links from the larger to the smaller node, each once."""
-    return (links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-            .distinct())
+    """``node`` and ``root`` of every node that has links to others; each round is a table in the shared folder."""
+    return components.connected(links, lambda rows: staged(rows, "links"))
 
 
 def forest(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
