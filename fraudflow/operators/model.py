@@ -8,6 +8,7 @@ published as the next version of its name, with no quality gate; scoring loads t
 
 from __future__ import annotations
 
+import sys
 import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -16,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -34,6 +35,12 @@ TRAINING_COLUMNS = (*MODEL_FEATURES, MODEL_LABEL)
 # Partitions a forest is fitted on; part of the model's definition, like its seed. Raise it for archives whose
 # partitions would not fit into an executor's memory.
 FIT_PARTITIONS = 32
+# Training rows that a forest takes one by one. Longer tables are summed up by bins first; see ``binned_points``.
+FIT_ROWS = 200_000
+# Partitions of what they are summed up to: every partition adds statistics of all tree nodes to each pass.
+POINT_PARTITIONS = 12
+# Values, or ranges of values, that a forest tells apart in each input.
+BINS = 32
 
 
 class TrainingDataError(ValueError):
@@ -116,17 +123,63 @@ def forest_pipeline(params: ForestParams = DEFAULT_FOREST, features=MODEL_FEATUR
 
 def fit_forest(train: DataFrame, params: ForestParams = DEFAULT_FOREST, features=MODEL_FEATURES) -> PipelineModel:
     """Fit on a fixed number of partitions with sorted rows: the forest draws its samples per partition, so
-    equal rows then give equal forests whatever the input's files and the cluster's cores."""
+    equal rows then give equal forests whatever the input's files and the cluster's cores.
+
+    A forest keeps a few hundred bytes for each row and reads them again for every level of its trees. More than
+    ``FIT_ROWS`` rows are therefore summed up by the bins it tells apart, and the model then begins with these bins.
+    """
     columns = [*features, MODEL_LABEL]
-    placed = train.select(*columns).repartition(FIT_PARTITIONS, *columns).sortWithinPartitions(*columns)
-    return forest_pipeline(params, features).fit(placed)
+    rows = train.select(*columns)
+    total = rows.count()
+    if total <= FIT_ROWS:
+        placed = rows.repartition(FIT_PARTITIONS, *columns).sortWithinPartitions(*columns)
+        return forest_pipeline(params, features).fit(placed)
+    bins = input_bins(rows, total, features)
+    binned = bins.getOutputCols()
+    order = [*binned, MODEL_LABEL, "copy"]
+    points = binned_points(bins.transform(rows), total, binned)
+    placed = points.repartition(POINT_PARTITIONS, *order).sortWithinPartitions(*order)
+    pipeline = forest_pipeline(params, binned)
+    # All bins have been chosen; with room to spare the forest keeps every one of them.
+    pipeline.getStages()[-1].setWeightCol("weight").setMaxBins(2 * BINS)
+    return PipelineModel([bins, *pipeline.fit(placed).stages])
+
+
+def input_bins(rows: DataFrame, total: int, features=MODEL_FEATURES) -> Bucketizer:
+    """Cuts each input into at most ``BINS`` bins: one per value if there are no more values, else about equally many of
+    the ``total`` rows in each. The values are counted exactly, so equal rows give equal bins."""
+    each = F.explode(F.array(*[F.struct(F.lit(i).alias("input"), F.col(name).cast("double").alias("v"))
+                               for i, name in enumerate(features)]))
+    counts = rows.select(each.alias("e")).groupBy("e.input", "e.v").agg(F.count(F.lit(1)).alias("n"))
+    ranged = in_ranges(counts.withColumn("one", F.lit(1)), "input", "v")
+    values = ranged.groupBy("input").agg(F.count(F.lit(1)).alias("values"))
+    ranked = with_running_totals(ranged, ["v"], {"upto": "n", "place": "one"}, by=("input",)).join(F.broadcast(values), "input")
+    part = F.when(F.col("values") <= BINS, F.col("place")).otherwise(F.floor((F.col("upto") - F.col("n")) * BINS / total))
+    starts = ranked.groupBy("input", part.alias("part")).agg(F.min("v").alias("start")).collect()
+    cuts = [sorted(r.start for r in starts if r.input == i)[1:] for i in range(len(features))]
+    # The first bin stays empty: the forest takes zeros for absent values and estimates how many there are.
+    return Bucketizer(splitsArray=[[-float("inf"), -sys.float_info.max, *cut, float("inf")] for cut in cuts],
+                      inputCols=list(features), outputCols=[f"{name}_bin" for name in features])
+
+
+def binned_points(rows: DataFrame, total: int, binned: list[str]) -> DataFrame:
+    """Rows with equal bins and label as a few points that share their number as ``weight``.
+
+    A forest cannot tell such rows apart. Each of its trees draws the points anew, so frequent combinations get several
+    (numbered by ``copy``), none much heavier than ``total / FIT_ROWS`` rows. The points are at most ``FIT_ROWS`` and one
+    for every combination.
+    """
+    counts = rows.groupBy(*binned, MODEL_LABEL).agg(F.count(F.lit(1)).alias("n"))
+    copies = F.ceil(F.col("n") * FIT_ROWS / total).cast("int")
+    return counts.select(*binned, MODEL_LABEL, (F.col("n") / copies).alias("weight"),
+                         F.explode(F.sequence(F.lit(1), copies)).alias("copy"))
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add ``probability`` (of fraud, a double) and ``prediction`` (1 when above 0.5) to ``rows``."""
     scored = model.transform(rows)
     fraud = vector_to_array(F.col("probability"))[1].alias("probability")
-    kept = [c for c in scored.columns if c not in ("features", "rawPrediction", "probability", "prediction")]
+    kept = [c for c in rows.columns if c not in ("features", "rawPrediction", "probability", "prediction")]
     return (scored.select(*kept, fraud)
                   .withColumn("prediction", F.when(F.col("probability") > 0.5, 1).otherwise(0)))
 

@@ -138,3 +138,32 @@ def test_scoring_uses_the_model_of_the_last_nightly_run(spark, sf0001):
     version = training.nightly_fraud_training(spark, sf0001).first().version
     after = training.trained_registry(spark, sf0001)
     assert after.root != before and after.latest_version(MODEL_NAME) == version
+
+
+def test_long_training_tables_are_summed_up_by_bins(spark, monkeypatch, tmp_path):
+    # Payments made up for the test: a rare key type is always fraud, and so are most large amounts at night.
+    rows = spark.range(30_000).select(
+        (F.pmod(F.xxhash64("id"), F.lit(100_000)) / 100).alias("amount"), (F.col("id") % 24).cast("int").alias("txn_hour"),
+        F.lit(7).alias("origin_score"), F.when(F.col("id") % 500 == 0, 9).otherwise(F.col("id") % 3).cast("int").alias("key_type"))
+    rows = rows.withColumn("is_fraud", ((F.col("key_type") == 9) | (F.col("amount") > 900) & (F.col("txn_hour") < 6)).cast("int"))
+    monkeypatch.setattr(M, "FIT_ROWS", 2_000)
+    bins = M.input_bins(rows, 30_000)
+    assert [len(cuts) - 2 for cuts in bins.getSplitsArray()] == [32, 24, 1, 4]
+    binned = bins.transform(rows)
+    sizes = [r["count"] for r in binned.groupBy("amount_bin").count().collect()]
+    assert len(sizes) == 32 and max(sizes) < 1.1 * min(sizes)
+    points = M.binned_points(binned, 30_000, bins.getOutputCols())
+    combinations = binned.select(*bins.getOutputCols(), "is_fraud").distinct().count()
+    assert points.count() <= 2_000 + combinations
+    assert points.agg(F.sum("weight")).first()[0] == pytest.approx(30_000)
+
+    params = ForestParams(num_trees=5, max_depth=6)
+    model = M.fit_forest(rows, params)
+    # The forest grew on the points, not on every row.
+    assert "weight" == model.stages[-1].getOrDefault("weightCol")
+    assert M.fit_forest(rows.repartition(3), params).stages[-1].toDebugString.split("\n")[1:] == model.stages[-1].toDebugString.split("\n")[1:]
+    scored = M.score(model, rows)
+    assert scored.columns == [*rows.columns, "probability", "prediction"]
+    assert M.exact_pr_auc(scored, "probability").first().pr_auc > 0.9
+    model.write().save(str(tmp_path / "model"))
+    assert M.score(M.PipelineModel.load(str(tmp_path / "model")), rows).exceptAll(scored).isEmpty()
