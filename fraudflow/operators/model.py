@@ -96,8 +96,8 @@ def label_random_split(rows: DataFrame, train_fraction: float = 0.7, seed: int =
 
 
 def random_split(rows: DataFrame, train_fraction: float = 0.7, seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    """The two sides of ``label_random_split``."""
-    sides = label_random_split(rows, train_fraction, seed)
+    """The two sides of ``label_random_split``, drawn once however often they are read."""
+    sides = materialize(label_random_split(rows, train_fraction, seed))
     return tuple(sides.where(F.col("side") == side).drop("side") for side in ("train", "test"))
 
 
