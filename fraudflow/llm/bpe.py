@@ -30,8 +30,10 @@ SPLIT = PATTERN.replace(r"[^\s", f"[^{SPACE}").replace(r"\s", f"[{SPACE}]").repl
 
 # Encoded pieces a worker remembers from task to task: the newest this many, and as many that were met before them.
 REMEMBERED = 250_000
-# Bytes of new pieces in one recursive query, each a row in memory.
-BATCH_ROWS = 300_000
+# Bytes of new pieces in one recursive query, or tokens in one decoding query, each a row in memory.
+BATCH_ROWS = 100_000
+# Bytes of text that are split into pieces at a time.
+CHUNK = 2 << 20
 
 # One row per token of a piece: place, piece, token, next token, next and previous place, and the pair's merge
 # as (rank of the merged token, place), so that the least is the leftmost pair of lowest rank. Only the latest row of
@@ -151,13 +153,16 @@ class Codec:
 
     def decode(self, ids: list[bytes]) -> list[bytes]:
         """The bytes that each list of ids (as ``encode`` gives them) stands for."""
-        flat = np.frombuffer(b"".join(ids), "<u4").astype(np.int32)
-        self._table("ids", d=np.repeat(np.arange(len(ids)), [len(own) // 4 for own in ids]), t=flat,
-                    i=np.arange(len(flat)))
+        sizes = np.array([len(own) // 4 for own in ids], np.int64)
+        groups = np.cumsum(sizes) // BATCH_ROWS
         out = [b""] * len(ids)
-        made = self.sql.sql(DECODE).to_arrow_table()
-        for text, value in zip(made["d"].to_pylist(), made["s"].to_pylist()):
-            out[text] = value.encode("latin-1")
+        for group in np.unique(groups):
+            low, high = np.searchsorted(groups, [group, group + 1])
+            flat = np.frombuffer(b"".join(ids[low:high]), "<u4").astype(np.int32)
+            self._table("ids", d=np.repeat(np.arange(low, high), sizes[low:high]), t=flat, i=np.arange(len(flat)))
+            made = self.sql.sql(DECODE).to_arrow_table()
+            for text, value in zip(made["d"].to_pylist(), made["s"].to_pylist()):
+                out[text] = value.encode("latin-1")
         return out
 
 
@@ -176,10 +181,11 @@ def encode_texts(docs: DataFrame, keep: list[str], vocabulary: str, text: str =
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         give_back()
         codec = Codec(ranks.value, shared_pieces(vocabulary))
-        for rows, _ in chunks(batches, "_text", 4 << 20):
+        for rows, _ in chunks(batches, "_text", CHUNK):
             ids = codec.encode(pc.fill_null(rows.column("_text"), "").to_pylist())
             yield pa.RecordBatch.from_arrays([*rows.columns[:-1], pa.array(ids, pa.binary()), pa.array(codec.decode(ids), pa.binary())],
                                              [*rows.schema.names[:-1], "token_ids", "decoded"])
+            give_back()
         codec.sql.close()
         give_back()
 
