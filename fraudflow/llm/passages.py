@@ -1,7 +1,7 @@
 """Remove passages that repeat across documents, sentence by sentence.
 
 From every sentence a run of consecutive sentences goes on until it is long enough to count, and to every sentence
-one comes from as far back as it must. All runs of the corpus meet in one join by their hashes. A run that stands
+one comes from as far back as it must. All runs of the corpus meet in one shuffle by their hashes. A run that stands
 somewhere earlier too is a repeat, and the sentences it covers go; the first occurrence stays. A repeated passage of
 any length is covered whole by such runs, however short its sentences are.
 """
@@ -12,11 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudflow.llm.stage import staged
-from fraudflow.llm.text import SPACES, Texts, chunks, owners, prefixes, runs, span_hashes
+from fraudflow.llm.text import SPACES, Texts, chunks, mix, owners, prefixes, runs, span_hashes
 
 ENDS = np.isin(np.arange(256), list(b".!?"))
 FULL_STOPS = [0xE38082, 0xEFBC81, 0xEFBC9F]  # in UTF-8, as those below
@@ -86,10 +86,35 @@ def shortest_runs(owner: np.ndarray, before: np.ndarray, length: int, least: int
     return np.append(begin[forth], start[back]), np.append(end[forth], until[back])
 
 
+def standing_earlier(run: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Which of the runs stand at a smaller place too."""
+    order = np.lexsort((place, run))
+    new = np.append(True, run[order][1:] != run[order][:-1])[:len(run)]
+    first = place[order][new][np.cumsum(new) - 1]
+    earlier = np.zeros(len(run), bool)
+    earlier[order] = place[order] != first
+    return earlier
+
+
+def document_places(rows: pa.RecordBatch) -> np.ndarray:
+    """The documents numbered by ``_id`` and ``_print``, nulls first; rows that agree in both share a number."""
+    ids = pc.rank(rows.column("_id"), "ascending", null_placement="at_start", tiebreaker="dense").to_numpy()
+    prints = rows.column("_print").to_numpy()
+    order = np.lexsort((prints, ids))
+    places = np.zeros(len(order), np.int64)
+    places[order[1:]] = np.cumsum((np.diff(ids[order]) != 0) | (prints[order][1:] != prints[order][:-1]))
+    return places
+
+
 def sentence_runs(docs: DataFrame, length: int, least_words: int) -> DataFrame:
     """One row per run of ``shortest_runs``: the document's columns ``_id`` and ``_print``, the run's first sentence
-    ``at``, its number of sentences ``size`` and the hash ``run`` of its words."""
-    schema = docs.drop("_text").schema.add("at", "integer").add("size", "integer").add("run", "long")
+    ``at``, its number of sentences ``size`` and the hash ``run`` of its words.
+
+    A run that stands earlier among the texts at hand is ``known`` as a repeat and needs no comparison with others. Its
+    ``run`` is a number of its own, so that the copies of a frequent passage do not all meet in one place.
+    """
+    schema = (docs.drop("_text").schema.add("at", "integer").add("size", "integer").add("run", "long")
+              .add("known", "boolean"))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in chunks(batches, "_text"):
@@ -98,10 +123,13 @@ def sentence_runs(docs: DataFrame, length: int, least_words: int) -> DataFrame:
             order = np.argsort(begin, kind="stable")
             begin, end = begin[order], end[order]
             number = begin - np.searchsorted(owner, owner[begin])
-            run = span_hashes(total, words[begin], words[end]).view(np.int64)
+            run = span_hashes(total, words[begin], words[end])
+            place = (document_places(rows)[owner[begin]] << 32) + number
+            known = standing_earlier(run, place)
+            run[known] = mix(run[known] + place[known].astype(np.uint64))
             yield pa.RecordBatch.from_arrays(
-                [*(column.take(pa.array(owner[begin])) for column in rows.columns[:-1]),
-                 pa.array(number, pa.int32()), pa.array(end - begin, pa.int32()), pa.array(run)], schema.names)
+                [*(column.take(pa.array(owner[begin])) for column in rows.columns[:-1]), pa.array(number, pa.int32()),
+                 pa.array(end - begin, pa.int32()), pa.array(run.view(np.int64)), pa.array(known)], schema.names)
 
     return docs.mapInArrow(hashed, schema)
 
@@ -116,10 +144,10 @@ def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: str
     keeps. A null text stays null; documents without repeats keep their text byte for byte.
     """
     marked = docs.select(F.col(id_column).alias("_id"), F.xxhash64(text).alias("_print"), F.col(text).alias("_text"))
-    spans = sentence_runs(marked, length, least_words)  # made twice: that costs less than the disk to keep them
-    firsts = staged(spans.groupBy("run").agg(F.min(F.struct("_id", "_print", "at")).alias("first"),
-                                             F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-runs")
-    repeats = (spans.join(firsts, "run").where(~F.struct("_id", "_print", "at").eqNullSafe(F.col("first")))
+    # Every run is shuffled once. Equal places have equal ranks, so rows that are one document are first together.
+    same = Window.partitionBy("known", "run").orderBy("_id", "_print", "at")
+    repeats = (sentence_runs(marked, length, least_words).withColumn("_rank", F.rank().over(same))
+               .where("known or _rank > 1")
                .groupBy("_id", "_print").agg(F.collect_set(F.struct("at", "size")).alias("_runs"))
                .withColumnsRenamed({"_id": "_of", "_print": "_of_print"}))
     joined = marked.join(repeats, F.col("_id").eqNullSafe(F.col("_of")) & (F.col("_print") == F.col("_of_print")), "left")
